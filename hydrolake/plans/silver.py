@@ -14,9 +14,10 @@ from hydrolake.functions import censor_sign, result_clean, to_float
 from hydrolake.operators import quality as Q
 from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
-from hydrolake.schemas import SAMPLE_COLUMNS, SAMPLE_MEASURES
+from hydrolake.schemas import OBSERVATION_COLUMNS, SAMPLE_COLUMNS, SAMPLE_MEASURES
 from hydrolake.session import run_dir
 from hydrolake.sources import storage
+from hydrolake.sources.upsert import upsert
 from hydrolake.sources.tables import raw_observations, raw_samples, table
 
 # Population raster used for station density, and the default window radii.
@@ -205,3 +206,29 @@ def run_counts(spark: SparkSession, out: str, raw_counts: dict[str, int]) -> Dat
         pick("station_dimension").alias("stations"),
     )
 
+
+
+def observations_silver_merge(spark: SparkSession, root: str, out: str | None = None,
+                              buckets: int = 64) -> DataFrame:
+    """Merge observations of newly landed files into the Silver table by id.
+
+    Rows whose source file has a ledger entry form the existing table, built
+    in full; the remaining rows are the new batch. New rows are validated,
+    failures quarantined with reasons, and the passing rows upserted by id,
+    rewriting only the hash buckets that hold their ids. The kept row of an
+    id is the first by the Silver order, so the result equals validating all
+    rows at once, whatever the split.
+    """
+    out = out or run_dir(spark, "silver-merge")
+    raw = raw_observations(spark, root)
+    landed = table(spark, root, "ingest_ledger").select(F.col("file_key").alias("source_file")).distinct()
+    old = raw.join(landed, "source_file", "left_semi")
+    new = raw.join(landed, "source_file", "left_anti")
+    upsert(Q.valid_observations(Q.tagged_observations(old)), f"{out}/silver", ["id"],
+           Q.observation_order(), f"{out}/staging-initial", buckets)
+    tagged = Q.tagged_observations(new).persist(StorageLevel.MEMORY_AND_DISK)
+    storage.write_table(Q.failing(tagged), f"{out}/quarantine")
+    upsert(Q.passing(tagged), f"{out}/silver", ["id"], Q.observation_order(),
+           f"{out}/staging-merge", buckets)
+    tagged.unpersist()
+    return spark.read.parquet(f"{out}/silver").select(*OBSERVATION_COLUMNS, "result_clean")
