@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions import md5_fraction, strict_dmy_date, strict_moment, to_double, to_float
+from hydrolake.functions import md5_fraction, row_key, strict_dmy_date, strict_moment, to_double, to_float
 from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
 from hydrolake.operators import wqi
+from hydrolake.operators.model import fit_and_predict
 from hydrolake.plans import gold, silver
 from hydrolake.schemas import (
-    AMMONIA_CODE, NITRATE_CODE, OBSERVATION_COLUMNS, PH_CODE, SAMPLE_COLUMNS, TEMPERATURE_CODE,
+    AMMONIA_CODE, NITRATE_CODE, OBSERVATION_COLUMNS, PH_CODE, SAMPLE_COLUMNS, SAMPLE_MEASURES,
+    TEMPERATURE_CODE,
 )
 from pyspark.sql import Window
 from hydrolake.sources.tables import raw_observations, raw_samples, table
@@ -158,3 +160,17 @@ def raster_cells(spark: SparkSession, root: str) -> DataFrame:
 def raster_profile(spark: SparkSession, root: str) -> DataFrame:
     """Reference system, size, bands, cell size, bounds and cell counts per raster."""
     return R.raster_profile(table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"))
+
+
+def wqi_class_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the quality class from the measures; predict it for held-out samples.
+
+    Rows are Silver samples keyed by the MD5 of their 14 raw strings; keys
+    starting with 0, 1 or 2 are held out for testing, the rest train.
+    """
+    features = [c for c in SAMPLE_MEASURES if c != "ccme_values"]
+    rows = silver.samples_valid(spark, root).select(
+        row_key(*SAMPLE_COLUMNS).alias("row_key"), "ccme_wqi",
+        *[to_float(c).alias(c) for c in features])
+    held_out = F.substring("row_key", 1, 1).isin("0", "1", "2")
+    return fit_and_predict(rows.where(~held_out), rows.where(held_out), features, "ccme_wqi", "row_key")
