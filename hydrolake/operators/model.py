@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def class_pipeline(features: list[str], label: str, trees: int = 200, depth: int = 10,
+def class_pipeline(features: list[str], label: str, trees: int = 60, depth: int = 10,
                    seed: int = 42) -> Pipeline:
     imputed = [f"{c}__imp" for c in features]
     indexer = StringIndexer(inputCol=label, outputCol="label_idx", handleInvalid="skip")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hydrolake.operators import profile as P
 from hydrolake.plans import gold, reports, silver
 from hydrolake.schemas import OBSERVATION_COLUMNS, SAMPLE_COLUMNS, SAMPLE_MEASURES
+from hydrolake.session import ensure_checkpoint_dir
 from hydrolake.sources.tables import raw_observations, raw_samples
 
 REPORT_COLUMNS = ["section", "item", "metric", "value"]
@@ -34,6 +35,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise an input that many report parts read, in the shared checkpoint folder.
+
+    A reliable checkpoint cuts the lineage, so each part reads the stored rows
+    instead of recomputing the layer, and a lost executor does not force a
+    recomputation from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _overview(df: DataFrame, name: str) -> DataFrame:
     return stack(P.table_overview(df), "overview", F.lit(name), ["rows", "columns"])
 
@@ -47,7 +59,7 @@ def bronze_samples_eda(spark: SparkSession, root: str) -> DataFrame:
     """Raw samples: overview, missing values, statistics, skewness, outliers,
     correlations, yearly counts and the consistency audit."""
     raw = raw_samples(spark, root)
-    typed = silver.samples_typed(spark, root)
+    typed = shared(silver.samples_typed(spark, root))
     cols = SAMPLE_MEASURES
     parts = [
         _overview(raw, "water_samples"),
@@ -99,8 +111,8 @@ def bronze_observations_eda(spark: SparkSession, root: str) -> DataFrame:
 def silver_eda(spark: SparkSession, root: str) -> DataFrame:
     """Silver layer: nulls, duplicates, class counts, statistics, pH histogram,
     yearly counts and range checks."""
-    sv = silver.samples_valid(spark, root)
-    ov = silver.observations_valid(spark, root)
+    sv = shared(silver.samples_valid(spark, root))
+    ov = shared(silver.observations_valid(spark, root))
     typed = silver.typed_samples(sv)
     parts = [
         stack(P.null_profile(sv), "nulls_samples", F.col("column_name"), ["nulls"]),
@@ -126,7 +138,7 @@ def silver_eda(spark: SparkSession, root: str) -> DataFrame:
 def gold_eda(spark: SparkSession, root: str) -> DataFrame:
     """Gold samples: nulls, duplicates, class mix, statistics, box plots, nitrate
     against density, years and future dates."""
-    g = gold.gold_samples(spark, root)
+    g = shared(gold.gold_samples(spark, root))
     numeric = SAMPLE_MEASURES + ["population_density"]
     parts = [
         stack(P.null_profile(g), "nulls", F.col("column_name"), ["nulls"]),
