@@ -170,7 +170,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         denom = F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
         raw = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
                      F.col(f"sxy{i}") / denom)
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+        # least/greatest skip NULLs, so clamp only a defined coefficient.
+        return F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
 
     entries = F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
