@@ -93,21 +93,24 @@ def station_latest_stream(spark: SparkSession, root: str, out: str | None = None
     """Latest valid reading per station and determinand, kept current from the feed.
 
     The streaming aggregate keeps, per key, the minimum of (-time, id, ...), i.e.
-    the latest reading with ties to the smallest id, so an older row arriving
-    late can never replace a newer one.
+    the latest reading with ties to the smallest id (and, for copies of one id,
+    the row the Silver table keeps), so an older row arriving late can never
+    replace a newer one.
     """
     out = out or run_dir(spark, "stream-latest")
     s = Q.passing(Q.tagged_observations(stream_table(spark, root, "water_observations", max_files)))
-    ts = strict_moment("phenomenon_time")
-    rows = (s.select(F.col("sampling_point_notation").alias("station_id"), "determinand_notation",
-                     ts.alias("observed_at"), "result_clean", "id")
-             .where(F.col("observed_at").isNotNull() & F.col("result_clean").isNotNull()))
-    t = F.col("observed_at")
+    t = strict_moment("phenomenon_time")
+    rows = s.where(t.isNotNull() & F.col("result_clean").isNotNull())
     # Seconds since 1970 read off the wall-clock fields, independent of any time zone.
     seconds = (F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600
                + F.minute(t) * 60 + F.second(t))
-    best = F.min(F.struct((-seconds).alias("neg"), "id", "observed_at", "result_clean"))
-    latest = (rows.groupBy("station_id", "determinand_notation").agg(best.alias("b"))
+    # Latest first, then the smallest id; copies of one id fall back to the Silver
+    # order (remaining columns ascending, NULLs last), as observations_valid does.
+    tie_break = [x for c in OBSERVATION_COLUMNS[1:] for x in (F.col(c).isNull(), F.col(c))]
+    best = F.min(F.struct((-seconds).alias("neg"), F.col("id").alias("id"), *tie_break,
+                          t.alias("observed_at"), F.col("result_clean").alias("result_clean")))
+    latest = (rows.groupBy(F.col("sampling_point_notation").alias("station_id"), "determinand_notation")
+                  .agg(best.alias("b"))
                   .select("station_id", "determinand_notation", "b.observed_at", "b.result_clean", "b.id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
