@@ -118,12 +118,16 @@ def identity_groups(valid_observations: DataFrame, checkpoint_every: int = 4,
     """
     ensure_checkpoint_dir(valid_observations.sparkSession)
     pairs = label_pairs(valid_observations).persist()
-    groups = pairs.select("code").distinct().withColumn("grp", F.col("code"))
+    # Every code is a node, also one that never carries a label.
+    codes = (valid_observations.where(F.col("sampling_point_notation").isNotNull())
+             .select(F.col("sampling_point_notation").alias("code")).distinct())
+    groups = codes.withColumn("grp", F.col("code"))
     for i in range(max_rounds):
         per_label = (pairs.join(groups, "code").groupBy("label").agg(F.min("grp").alias("lgrp")))
-        new = (pairs.join(per_label, "label").groupBy("code").agg(F.min("lgrp").alias("grp2"))
-                    .join(groups, "code")
-                    .select("code", F.least("grp", "grp2").alias("grp"), (F.col("grp2") < F.col("grp")).alias("moved")))
+        via_labels = pairs.join(per_label, "label").groupBy("code").agg(F.min("lgrp").alias("grp2"))
+        new = (groups.join(via_labels, "code", "left")
+                     .select("code", F.least("grp", "grp2").alias("grp"),
+                             F.coalesce(F.col("grp2") < F.col("grp"), F.lit(False)).alias("moved")))
         if (i + 1) % checkpoint_every == 0:
             new = new.checkpoint()
         else:
@@ -134,7 +138,8 @@ def identity_groups(valid_observations: DataFrame, checkpoint_every: int = 4,
             break
     with_labels = pairs.join(groups, "code")
     sizes = (groups.groupBy("grp").agg(F.count(F.lit(1)).alias("group_size"))
-             .join(with_labels.groupBy("grp").agg(F.count_distinct("label").alias("labels")), "grp"))
+             .join(with_labels.groupBy("grp").agg(F.count_distinct("label").alias("labels")), "grp", "left")
+             .fillna(0, ["labels"]))
     return (groups.join(sizes, "grp")
                   .select(F.col("code").alias("station_id"), F.col("grp").alias("group_id"),
                           F.col("group_size").cast("bigint"), F.col("labels").cast("bigint")))

@@ -64,9 +64,10 @@ def components(pairs):
 def test_identity_groups_chain(spark):
     # Made-up chain a-x-b-y-c plus a lone code with two labels.
     pairs = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z"), ("d", "w")]
-    df = spark.createDataFrame([(c, l) for c, l in pairs], "sampling_point_notation string, sampling_point_pref_label string")
+    rows = pairs + [("e", None), (None, "x")]
+    df = spark.createDataFrame(rows, "sampling_point_notation string, sampling_point_pref_label string")
     got = {r.station_id: (r.group_id, r.group_size, r.labels) for r in S.identity_groups(df).collect()}
-    assert got == components(pairs)
+    assert got == {**components(pairs), "e": ("e", 1, 0)}
 
 
 def test_identity_groups_on_stored_rows(spark, data_dir):
