@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrolake.session import ensure_checkpoint_dir
+
 # Tiles hold at most this many cells per side; used to bin probes and tiles.
 TILE_BIN = 64
 
@@ -134,16 +136,19 @@ def focal_mean(points: DataFrame, key: list[str], tiles: DataFrame, meta: DataFr
                raster_id: str, radii_km: list[float]) -> DataFrame:
     """Mean of valid cells in the square window around each point, for several radii.
 
-    `points` carries `key` columns and float `latitude`, `longitude`. For each
-    radius r the window is the cells within k = max(1, trunc(r)) rows and
-    columns of the point's cell; cells outside the grid do not exist. The
-    offsets are exploded once at the largest k and joined to the cells on
-    (row, col); each radius is then a conditional average over the same
-    matches. Result: `key`, `radius_km`, `k`, `population_density` (float,
-    0.0 without valid cells) and `n_cells`, one row per point and radius.
+    `points` carries non-NULL, unique `key` columns and float `latitude`,
+    `longitude`. For each radius r the window is the cells within
+    k = max(1, trunc(r)) rows and columns of the point's cell; cells outside
+    the grid do not exist. The located points are checkpointed once (they are
+    read by the probe side and by the final join), the offsets are exploded
+    once at the largest k and joined to the cells on (row, col); each radius is
+    then a conditional average over the same matches. Result: every column of
+    `points`, then `radius_km`, `k`, `population_density` (float, 0.0 without
+    valid cells) and `n_cells`, one row per point and radius.
     """
+    ensure_checkpoint_dir(points.sparkSession)
     meta_row = raster_meta_row(meta, raster_id)
-    located = point_to_cell(points.select(*key, "latitude", "longitude"), meta_row)
+    located = point_to_cell(points, meta_row).checkpoint(eager=True)
     kmax = max(window_k(r) for r in radii_km)
     offsets = F.sequence(F.lit(-kmax), F.lit(kmax))
     probes = (located.select(*key, "cell_row", "cell_col", F.explode(offsets).alias("dr"))
@@ -162,11 +167,11 @@ def focal_mean(points: DataFrame, key: list[str], tiles: DataFrame, meta: DataFr
         aggs += [F.avg(F.when(inside, F.col("value").cast("double"))).alias(f"m{i}"),
                  F.count(F.when(inside, F.lit(1))).alias(f"n{i}")]
     stats = matched.groupBy(*key).agg(*aggs)
-    per_point = located.select(*key).join(stats, key, "left")
+    per_point = located.join(stats, key, "left")
     entries = F.array(*[
         F.struct(F.lit(float(r)).alias("radius_km"), F.lit(window_k(r)).alias("k"),
                  F.coalesce(F.col(f"m{i}"), F.lit(0.0)).cast("float").alias("population_density"),
                  F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("n_cells"))
         for i, r in enumerate(radii_km)
     ])
-    return per_point.select(*key, F.explode(entries).alias("e")).select(*key, "e.*")
+    return per_point.select(*points.columns, F.explode(entries).alias("e")).select(*points.columns, "e.*")

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions import to_float, year_from_text
-from hydrolake.operators import raster as R
-from hydrolake.operators import stations as S
 from hydrolake.plans import silver
 from hydrolake.schemas import (
     GOLD_OBSERVATIONS_SCHEMA, GOLD_PARTITION_COLUMNS, GOLD_SAMPLES_SCHEMA, SAMPLE_COLUMNS,
@@ -46,11 +44,9 @@ def gold_dimension(spark: SparkSession, root: str, radius_km: float = GOLD_RADIU
     Stations are chosen as in the Silver dimension (box, then cap); only their
     density changes. Columns: station_id, area_name, population_density.
     """
-    matched = silver.stations_matched(spark, root)
-    chosen = S.first_stations(S.in_national_box(matched), max_stations)
-    dens = R.focal_mean(chosen, ["area_name"], table(spark, root, "raster_tiles"),
-                        table(spark, root, "raster_meta"), silver.DENSITY_RASTER, [radius_km])
-    return chosen.join(dens, "area_name").select("station_id", "area_name", "population_density")
+    dim = silver.dimension_from(silver.stations_matched(spark, root), table(spark, root, "raster_tiles"),
+                                table(spark, root, "raster_meta"), radius_km, max_stations)
+    return dim.select("station_id", "area_name", "population_density")
 
 
 def gold_samples_from(valid: DataFrame, dim: DataFrame, max_stations: int | None) -> DataFrame:

@@ -99,8 +99,7 @@ def dimension_from(matched: DataFrame, tiles: DataFrame, meta: DataFrame,
     """Box filter, cap, then density at `radius_km`, in that order."""
     chosen = S.first_stations(S.in_national_box(matched), max_stations)
     dens = R.focal_mean(chosen, ["area_name"], tiles, meta, DENSITY_RASTER, [radius_km])
-    return chosen.join(dens.select("area_name", "population_density"), "area_name").select(
-        "station_id", "area_name", "latitude", "longitude", "population_density")
+    return dens.select("station_id", "area_name", "latitude", "longitude", "population_density")
 
 
 def station_dimension(spark: SparkSession, root: str, radius_km: float = SILVER_RADIUS_KM,
@@ -127,7 +126,7 @@ def station_raster_cell(spark: SparkSession, root: str) -> DataFrame:
 def station_focal_density(spark: SparkSession, root: str,
                           radius_km: float = SILVER_RADIUS_KM) -> DataFrame:
     """Window mean density around every labelled station."""
-    dens = R.focal_mean(stations_by_label(spark, root), ["area_name", "station_id"],
+    dens = R.focal_mean(stations_by_label(spark, root), ["area_name"],
                         table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"),
                         DENSITY_RASTER, [radius_km])
     return dens.select("area_name", "station_id", "population_density", "n_cells")
@@ -136,7 +135,8 @@ def station_focal_density(spark: SparkSession, root: str,
 def station_density_radii(spark: SparkSession, root: str,
                           radii_km: tuple[float, ...] = (1.0, 2.0, 5.0, 10.0)) -> DataFrame:
     """Density of each dimension station at several radii, from one join."""
-    dens = R.focal_mean(station_dimension(spark, root), ["station_id", "area_name"],
+    stations = station_dimension(spark, root).drop("population_density")
+    dens = R.focal_mean(stations, ["area_name"],
                         table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"),
                         DENSITY_RASTER, list(radii_km))
     return dens.select("station_id", "area_name", "radius_km", "k", "population_density", "n_cells")
