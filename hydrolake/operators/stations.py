@@ -60,7 +60,8 @@ def stations_by_code(observations: DataFrame) -> DataFrame:
 
 def match_stations(stations: DataFrame, valid_samples: DataFrame) -> DataFrame:
     """Stations whose label equals the `area` of some valid sample (exact text)."""
-    areas = valid_samples.select(F.col("area").alias("area_name"))
+    # Distinct first: partial aggregation collapses a busy site before the shuffle.
+    areas = valid_samples.select(F.col("area").alias("area_name")).distinct()
     return stations.join(areas, "area_name", "left_semi")
 
 

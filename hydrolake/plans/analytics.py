@@ -174,3 +174,37 @@ def wqi_class_model(spark: SparkSession, root: str) -> DataFrame:
         *[to_float(c).alias(c) for c in features])
     held_out = F.substring("row_key", 1, 1).isin("0", "1", "2")
     return fit_and_predict(rows.where(~held_out), rows.where(held_out), features, "ccme_wqi", "row_key")
+
+
+def station_ccme_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
+    """Yearly trend of each station's CCME index: least-squares slope in points per year.
+
+    Built on the per station-year index; stations with fewer than `min_years`
+    scored years are left out. A positive slope means improving water quality.
+    """
+    s = ccme_score(spark, root).where(F.col("station_id").isNotNull())
+    return (s.groupBy("station_id").agg(
+                F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"),
+                F.max("year").alias("last_year"), F.avg("score").alias("mean_score"),
+                F.regr_slope("score", F.col("year").cast("double")).alias("slope"))
+            .where(F.col("n_years") >= min_years))
+
+
+def determinand_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
+    """Guideline compliance per determinand and region of the valid observations.
+
+    A test is a valid observation with a numeric result whose determinand has a
+    guideline row; it exceeds when above the upper or below the lower bound (a
+    NULL bound tests nothing). Columns: determinand_notation, region, tests,
+    above, below, share (failed tests / tests).
+    """
+    limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
+    v = F.col("result_clean").cast("double")
+    above = F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper"))
+    below = F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))
+    tests = (silver.observations_valid(spark, root).where(F.col("result_clean").isNotNull())
+             .join(F.broadcast(limits), "determinand_notation"))
+    return (tests.groupBy("determinand_notation", F.col("sampling_point_region").alias("region"))
+                 .agg(F.count(F.lit(1)).alias("tests"), F.count_if(above).alias("above"),
+                      F.count_if(below).alias("below"))
+                 .withColumn("share", (F.col("above") + F.col("below")) / F.col("tests")))
