@@ -123,6 +123,7 @@ def identity_groups(valid_observations: DataFrame, checkpoint_every: int = 4,
     codes = (valid_observations.where(F.col("sampling_point_notation").isNotNull())
              .select(F.col("sampling_point_notation").alias("code")).distinct())
     groups = codes.withColumn("grp", F.col("code"))
+    previous = None
     for i in range(max_rounds):
         per_label = (pairs.join(groups, "code").groupBy("label").agg(F.min("grp").alias("lgrp")))
         via_labels = pairs.join(per_label, "label").groupBy("code").agg(F.min("lgrp").alias("grp2"))
@@ -134,6 +135,9 @@ def identity_groups(valid_observations: DataFrame, checkpoint_every: int = 4,
         else:
             new = new.persist()
         moved = new.where("moved").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         groups = new.drop("moved")
         if moved == 0:
             break
