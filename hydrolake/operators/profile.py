@@ -154,30 +154,26 @@ def zscore_outliers(df: DataFrame, cols: list[str], z: float = 3.0) -> DataFrame
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r per unordered column pair over rows where both values are present.
 
-    All pairs are computed in one pass with the built-in co-moment aggregates
-    (numerically stable, mergeable). r is NULL when fewer than two rows remain
+    Each row is exploded into one (pair, x, y) entry per column pair and the
+    built-in co-moment aggregates (numerically stable, mergeable) run grouped
+    by pair, so one scan serves every pair and the generated code stays small
+    however many columns there are. r is NULL when fewer than two rows remain
     or either column is constant over them, and is clamped to [-1, 1].
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = _clean(a), _clean(b)
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-    wide = df.agg(*aggs)
-
-    def r(i):
-        denom = F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
-        raw = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-                     F.col(f"sxy{i}") / denom)
-        # least/greatest skip NULLs, so clamp only a defined coefficient.
-        return F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"n{i}").cast("bigint").alias("n"), r(i).alias("r"))
-        for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.explode(entries).alias("e")).select("e.*")
+    entries = F.array(*[F.struct(F.lit(i).alias("pair"), _clean(a).alias("x"), _clean(b).alias("y"))
+                        for i, (a, b) in enumerate(pairs)])
+    long = df.select(F.explode(entries).alias("e")).select("e.pair", "e.x", "e.y")
+    stats = long.groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    raw = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                 F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    # least/greatest skip NULLs, so clamp only a defined coefficient.
+    r = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a, b in pairs])
+    return stats.select(names[F.col("pair")]["col_a"].alias("col_a"), names[F.col("pair")]["col_b"].alias("col_b"),
+                        F.col("n").cast("bigint").alias("n"), r.alias("r"))
 
 
 def skewness_profile(df: DataFrame, cols: list[str]) -> DataFrame:
