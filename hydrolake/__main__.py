@@ -1,7 +1,7 @@
 """Command line: run a layer job or print a report over a data set folder.
 
     python -m hydrolake silver --root DATA [--out DIR]
-    python -m hydrolake gold --root DATA [--radius 5.0] [--out DIR]
+    python -m hydrolake gold --root DATA [--radius 5.0] [--out DIR] [--silver SILVER_DIR]
     python -m hydrolake show NAME --root DATA [--rows 20]
 
 NAME is a function of (spark, root) in hydrolake.plans.{bronze,silver,gold,reports,analytics,eda}
@@ -34,6 +34,7 @@ def main(argv=None) -> None:
     s = sub.add_parser("silver", help="validate raw data and write the Silver layer")
     g = sub.add_parser("gold", help="build and write the Gold layer")
     g.add_argument("--radius", type=float, default=5.0, help="density window radius in km")
+    g.add_argument("--silver", default=None, help="Silver output folder to build from")
     r = sub.add_parser("show", help="print a report or table")
     r.add_argument("name")
     r.add_argument("--rows", type=int, default=20)
@@ -48,7 +49,7 @@ def main(argv=None) -> None:
     if a.cmd == "silver":
         silver.silver_validation_run(spark, a.root, a.out).show(truncate=False)
     elif a.cmd == "gold":
-        gold.gold_serving_run(spark, a.root, a.radius, a.out).show(truncate=False)
+        gold.gold_serving_run(spark, a.root, a.radius, a.out, a.silver).show(truncate=False)
     else:
         find(a.name)(spark, a.root).show(a.rows, truncate=False)
 

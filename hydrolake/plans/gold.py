@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions import to_float, year_from_text
+from hydrolake.operators import raster as R
 from hydrolake.plans import silver
 from hydrolake.schemas import (
     GOLD_OBSERVATIONS_SCHEMA, GOLD_PARTITION_COLUMNS, GOLD_SAMPLES_SCHEMA, SAMPLE_COLUMNS,
@@ -92,18 +93,37 @@ def gold_observations(spark: SparkSession, root: str, radius_km: float = GOLD_RA
                                   gold_dimension(spark, root, radius_km, max_stations), max_stations)
 
 
+def dimension_at_radius(spark: SparkSession, dim: DataFrame, root: str, radius_km: float) -> DataFrame:
+    """A stored station dimension with density recomputed at `radius_km` from its coordinates."""
+    dens = R.focal_mean(dim.select("station_id", "area_name", "latitude", "longitude"), ["area_name"],
+                        table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"),
+                        silver.DENSITY_RASTER, [radius_km])
+    return dens.select("station_id", "area_name", "population_density")
+
+
 def gold_serving_run(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, silver_dir: str | None = None) -> DataFrame:
     """Build and write the Gold layer; return one row of counts read back.
 
-    Writes `samples` and `observations` partitioned by station_id and year
-    (replacing only the partitions present) and `samples_single`, an
-    unpartitioned one-file copy. Schemas are applied exactly; a mismatch fails.
+    With `silver_dir` (the output of `silver_validation_run`), Gold is built
+    from the written Silver tables and dimension, the usual production path;
+    without it, the Silver rows are derived from the raw tables in `root`.
+    `root` also supplies the raster. Writes `samples` and `observations`
+    partitioned by station_id and year (replacing only the partitions present)
+    and `samples_single`, an unpartitioned one-file copy. Schemas are applied
+    exactly; a mismatch fails.
     """
     out = out or run_dir(spark, "gold")
-    dim = gold_dimension(spark, root, radius_km).persist()
-    gs = gold_samples_from(silver.samples_valid(spark, root), dim, silver.MAX_STATIONS)
-    go = gold_observations_from(silver.observations_valid(spark, root), dim, silver.MAX_STATIONS)
+    if silver_dir:
+        stored = spark.read.parquet(f"{silver_dir}/station_dimension")
+        dim = dimension_at_radius(spark, stored, root, radius_km).persist()
+        samples = spark.read.parquet(f"{silver_dir}/samples")
+        observations = spark.read.parquet(f"{silver_dir}/observations")
+    else:
+        dim = gold_dimension(spark, root, radius_km).persist()
+        samples, observations = silver.samples_valid(spark, root), silver.observations_valid(spark, root)
+    gs = gold_samples_from(samples, dim, silver.MAX_STATIONS)
+    go = gold_observations_from(observations, dim, silver.MAX_STATIONS)
     storage.write_partitioned(gs, f"{out}/samples", GOLD_PARTITION_COLUMNS)
     storage.write_single_file(storage.read_partitioned(spark, f"{out}/samples", GOLD_SAMPLES_SCHEMA),
                               f"{out}/samples_single")

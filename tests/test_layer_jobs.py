@@ -37,3 +37,14 @@ def test_gold_run_laws(spark, data_dir, scratch):
     assert len(single.inputFiles()) == 1
     assert_same_rows(single.select(*GOLD_SAMPLES_SCHEMA.fieldNames()).collect(),
                      gold.gold_samples(spark, root).collect())
+
+
+def test_gold_from_written_silver_equals_gold_from_raw(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    silver.silver_validation_run(spark, root, os.path.join(scratch, "silver"))
+    a = gold.gold_serving_run(spark, root, 5.0, os.path.join(scratch, "g1"), os.path.join(scratch, "silver")).first()
+    b = gold.gold_serving_run(spark, root, 5.0, os.path.join(scratch, "g2")).first()
+    assert a == b
+    for t, schema in (("samples", GOLD_SAMPLES_SCHEMA),):
+        assert_same_rows(spark.read.schema(schema).parquet(os.path.join(scratch, "g1", t)).collect(),
+                         spark.read.schema(schema).parquet(os.path.join(scratch, "g2", t)).collect())
