@@ -151,34 +151,45 @@ def station_density_points(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the layer job ---------------------------------------------------------
 
+def stage_tagged(tagged: DataFrame, path: str) -> DataFrame:
+    """Write rule-tagged rows once, partitioned by outcome, and read them back.
+
+    Both Silver outputs then read their own partition of this table, so each
+    raw source is scanned once, and a lost executor re-reads stored rows
+    instead of recomputing from the raw files.
+    """
+    outcome = F.when(F.size(Q.REASONS) == 0, F.lit("passed")).otherwise(F.lit("rejected"))
+    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return tagged.sparkSession.read.parquet(path)
+
+
 def silver_validation_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate both raw sources, write the Silver layer and report its counts.
 
-    Each raw source is scanned once: the rule-tagged rows are persisted and
-    feed both the valid and the rejected write. The dimension is built from
-    the written Silver tables. Writes under `out` (default: a new run folder
-    in the shared folder): samples, observations, samples_rejected,
-    observations_rejected, station_dimension. Returns one row of counts read
-    back from what was written.
+    Each raw source is scanned once into a rule-tagged table (`tagged_samples`,
+    `tagged_observations`: every raw row with its reasons, partitioned by
+    outcome); the valid and rejected tables are written from its partitions.
+    The dimension is built from the written Silver tables. Writes under `out`
+    (default: a new run folder in the shared folder): samples, observations,
+    samples_rejected, observations_rejected, station_dimension. Returns one
+    row of counts read back from what was written.
     """
     out = out or run_dir(spark, "silver")
-    ts = samples_tagged(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    to = observations_tagged(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        storage.write_table(Q.failing(ts), f"{out}/samples_rejected")
-        storage.write_table(Q.valid_samples(ts), f"{out}/samples")
-        storage.write_table(Q.failing(to), f"{out}/observations_rejected")
-        storage.write_table(Q.valid_observations(to), f"{out}/observations")
-        raw_counts = {"samples_raw": ts.count(), "observations_raw": to.count()}
-    finally:
-        ts.unpersist()
-        to.unpersist()
+    counts = {}
+    for name, tagged, valid in (("samples", samples_tagged(spark, root), Q.valid_samples),
+                                ("observations", observations_tagged(spark, root), Q.valid_observations)):
+        staged = stage_tagged(tagged, f"{out}/tagged_{name}")
+        storage.write_table(staged.where(F.col("outcome") == "rejected").drop("outcome"),
+                            f"{out}/{name}_rejected")
+        storage.write_table(valid(staged.where(F.col("outcome") == "passed").drop("outcome")),
+                            f"{out}/{name}")
+        counts[f"{name}_raw"] = spark.read.parquet(f"{out}/tagged_{name}").count()
     sv = spark.read.parquet(f"{out}/samples")
     ov = spark.read.parquet(f"{out}/observations")
     matched = S.match_stations(S.stations_by_label(ov), sv)
     dim = dimension_from(matched, table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"))
     storage.write_table(dim, f"{out}/station_dimension")
-    return run_counts(spark, out, raw_counts)
+    return run_counts(spark, out, counts)
 
 
 def run_counts(spark: SparkSession, out: str, raw_counts: dict[str, int]) -> DataFrame:
