@@ -2,9 +2,9 @@
 
 Per-column statistics unpivot the measures to (column_name, value) and
 aggregate by column, so one scan and one tiny shuffle serve any number of
-columns. Exact quantiles come from per-value counts and a running sum over
-the sorted distinct values of each column; this is sort-based and spills,
-and its size is the number of distinct values, not rows. Approximate
+columns. Exact quantiles come from per-value counts and a distributed running sum over the
+sorted distinct values (range partitions plus per-partition offsets), so no
+task holds a whole column. Approximate
 quantiles use mergeable sketches and need no value shuffle at all.
 """
 
@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrolake.session import ensure_checkpoint_dir
+
 
 def long_values(df: DataFrame, cols: list[str], drop_nan: bool = True) -> DataFrame:
     """(column_name, value double) for the non-NULL (and non-NaN) values of `cols`."""
@@ -32,13 +34,33 @@ def column_order(cols: list[str]) -> Column:
     return F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
 
 
-def value_counts_by_column(long: DataFrame) -> DataFrame:
-    """Distinct values per column with counts, a running count and the column total."""
+def value_counts_by_column(long: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct values per column with counts `c`, running count `cum` and column total `n`.
+
+    The running count is a distributed prefix sum: value counts are range-
+    partitioned on (column, value), each range partition takes a local running
+    sum, and a small table of per-partition totals supplies each partition's
+    offset. No task ever holds all distinct values of a column.
+    """
+    spark = long.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vc = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("column_name").orderBy("value")
-    return (vc.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding,
-                                                              Window.unboundedFollowing))))
+    # The partition ids feed two branches (local sums and offsets); a reliable
+    # checkpoint fixes them once, so both see the same ranges.
+    ensure_checkpoint_dir(spark)
+    ranged = (vc.repartitionByRange(parts, "column_name", "value")
+                .withColumn("pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    local = ranged.withColumn(
+        "local_cum", F.sum("c").over(Window.partitionBy("pid", "column_name").orderBy("value")
+                                     .rowsBetween(Window.unboundedPreceding, 0)))
+    totals = ranged.groupBy("column_name", "pid").agg(F.sum("c").alias("t"))
+    before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "pid",
+                            F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
+                            F.sum("t").over(Window.partitionBy("column_name")).alias("n"))
+    return (local.join(F.broadcast(offsets), ["column_name", "pid"])
+                 .select("column_name", "value", "c", (F.col("offset") + F.col("local_cum")).alias("cum"), "n"))
 
 
 def disc_quantile(q: float) -> Column:

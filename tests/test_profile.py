@@ -123,3 +123,17 @@ def test_box_stats_linear_quartiles(spark):
     q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
     assert (r.q1, r.median, r.q3) == (q1, med, q3)
     assert (r.whisker_low, r.whisker_high, r.beyond) == (1.0, 4.0, 1)
+
+
+def test_exact_quartiles_across_many_range_partitions(spark):
+    # Made-up skewed column with many repeated values, split over several range partitions.
+    rng = np.random.default_rng(1)
+    vals = np.round(rng.lognormal(0, 2, 20000), 2)
+    df = spark.createDataFrame([(float(v),) for v in vals], "a double")
+    long = P.long_values(df, ["a"])
+    vc = P.value_counts_by_column(long, partitions=7)
+    q = vc.groupBy("column_name").agg(*[P.disc_quantile(x).alias(f"q{i}") for i, x in enumerate((0.1, 0.5, 0.99))],
+                                      P.linear_quantile(0.3).alias("lin")).first()
+    want = np.quantile(vals, [0.1, 0.5, 0.99], method="inverted_cdf")
+    assert (q.q0, q.q1, q.q2) == tuple(want)
+    assert math.isclose(q.lin, np.quantile(vals, 0.3), rel_tol=1e-12)
