@@ -59,6 +59,7 @@ def value_counts_by_column(long: DataFrame, partitions: int | None = None) -> Da
     offsets = totals.select("column_name", "pid",
                             F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
                             F.sum("t").over(Window.partitionBy("column_name")).alias("n"))
+    # At most one offset row per range partition and column.
     return (local.join(F.broadcast(offsets), ["column_name", "pid"])
                  .select("column_name", "value", "c", (F.col("offset") + F.col("local_cum")).alias("cum"), "n"))
 
@@ -154,6 +155,7 @@ def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5, exact: bool = T
             "upper": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
         })
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
+    # One fence row per profiled column.
     counts = (long.join(F.broadcast(fences), "column_name")
                   .groupBy("column_name").agg(F.count_if(outside).alias("outliers")))
     return fences.join(counts, "column_name").select(
@@ -167,6 +169,7 @@ def zscore_outliers(df: DataFrame, cols: list[str], z: float = 3.0) -> DataFrame
     lo = F.col("mean") - F.lit(z) * F.col("stddev")
     hi = F.col("mean") + F.lit(z) * F.col("stddev")
     outside = (F.col("value") < lo) | (F.col("value") > hi)
+    # One row per profiled column.
     counts = (long.join(F.broadcast(m), "column_name")
                   .groupBy("column_name").agg(F.count_if(outside).alias("outliers")))
     return m.join(counts, "column_name", "left").select(

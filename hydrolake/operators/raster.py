@@ -33,6 +33,7 @@ def raster_cells(tiles: DataFrame, meta: DataFrame) -> DataFrame:
     `raster_id, cell_row, cell_col, value` with value the stored float.
     """
     nodata = meta.select("raster_id", "nodata")
+    # One metadata row per raster: a catalog-sized table.
     t = tiles.where(F.col("band") == 1).join(F.broadcast(nodata), "raster_id")
     cells = t.select("raster_id", "row0", "col0", "width", "nodata",
                      F.posexplode("pixels").alias("i", "value"))
@@ -51,6 +52,7 @@ def raster_profile(tiles: DataFrame, meta: DataFrame) -> DataFrame:
     tiles are never exploded to cells for this report.
     """
     nodata = meta.select("raster_id", "nodata")
+    # One metadata row per raster: a catalog-sized table.
     t = tiles.join(F.broadcast(nodata), "raster_id")
     band1 = F.col("band") == 1
 

@@ -203,7 +203,7 @@ def determinand_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
     above = F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper"))
     below = F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))
     tests = (silver.observations_valid(spark, root).where(F.col("result_clean").isNotNull())
-             .join(F.broadcast(limits), "determinand_notation"))
+             .join(F.broadcast(limits), "determinand_notation"))  # one row per determinand
     return (tests.groupBy("determinand_notation", F.col("sampling_point_region").alias("region"))
                  .agg(F.count(F.lit(1)).alias("tests"), F.count_if(above).alias("above"),
                       F.count_if(below).alias("below"))
