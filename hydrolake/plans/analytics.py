@@ -74,22 +74,39 @@ def station_determinand_trend(spark: SparkSession, root: str, min_years: int = 3
             .where(F.col("n_years") >= min_years))
 
 
-def sample_observation_temperature_check(spark: SparkSession, root: str) -> DataFrame:
-    """Sample temperature against water temperatures observed at the same site and day."""
+def sample_observation_check(spark: SparkSession, root: str, sample_column: str,
+                             code: str, value_name: str) -> DataFrame:
+    """A sample measure against the same determinand observed at the same-named site and day.
+
+    Samples: valid samples with a real dd-MM-yyyy date and the measure read as
+    float. Observations: valid observations of `code` with a numeric result and
+    a real sampling time, first reduced to count and mean per (label, day).
+    One row per distinct matched (site, day, sample value).
+    """
     s = (silver.samples_valid(spark, root)
          .select(F.col("area").alias("area_name"), strict_dmy_date("sample_date").alias("day"),
-                 to_float("temperature_cel").alias("sample_temperature"))
+                 to_float(sample_column).alias(value_name))
          .where(F.col("day").isNotNull()).distinct())
     o = (silver.observations_valid(spark, root)
-         .where((F.col("determinand_notation") == TEMPERATURE_CODE) & F.col("result_clean").isNotNull())
+         .where((F.col("determinand_notation") == code) & F.col("result_clean").isNotNull())
          .select(F.col("sampling_point_pref_label").alias("area_name"),
                  F.to_date(strict_moment("phenomenon_time")).alias("day"), "result_clean")
          .where(F.col("day").isNotNull())
          .groupBy("area_name", "day").agg(F.count(F.lit(1)).alias("obs_count"),
                                           F.avg(F.col("result_clean").cast("double")).alias("obs_mean")))
     return s.join(o, ["area_name", "day"]).select(
-        "area_name", "day", "sample_temperature", "obs_count", "obs_mean",
-        F.abs(F.col("sample_temperature").cast("double") - F.col("obs_mean")).alias("abs_diff"))
+        "area_name", "day", value_name, "obs_count", "obs_mean",
+        F.abs(F.col(value_name).cast("double") - F.col("obs_mean")).alias("abs_diff"))
+
+
+def sample_observation_temperature_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sample temperature against water temperatures observed at the same site and day."""
+    return sample_observation_check(spark, root, "temperature_cel", TEMPERATURE_CODE, "sample_temperature")
+
+
+def sample_observation_nitrate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sample nitrate against nitrate (as N) observed at the same site and day."""
+    return sample_observation_check(spark, root, "nitrate_mg_l", NITRATE_CODE, "sample_nitrate")
 
 
 # Determinand codes pivoted into columns of the wide daily table.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hydrolake.session import run_dir
-from hydrolake.sources.landing import is_placeholder
+from hydrolake.sources.landing import copy_batch, is_placeholder
 from hydrolake.streaming.observations import stream_table
 
 EVENT_SCHEMA = "listing_id bigint, file_key string, size_bytes bigint, action string"
@@ -47,13 +47,28 @@ def landing_events(listing_stream: DataFrame) -> DataFrame:
 
 
 def landing_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Land files as snapshots arrive; return every landing event."""
+                          max_files: int | None = None, source_root: str | None = None,
+                          bronze_root: str | None = None, files_per_task: int = 16) -> DataFrame:
+    """Land files as snapshots arrive; return every landing event.
+
+    With `source_root` and `bronze_root`, each micro-batch first copies its
+    landed files into the Bronze area (executor tasks); a batch in which a copy
+    fails raises, so its state is not committed and a restart replays it.
+    """
     out = out or run_dir(spark, "stream-landing")
     events = landing_events(stream_table(spark, root, "landing_listing", max_files))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if source_root and bronze_root:
+            tasks = max(1, batch.count() // files_per_task)
+            copied = (batch.select("file_key", "size_bytes").repartition(tasks, "file_key")
+                           .mapInPandas(copy_batch(source_root, bronze_root),
+                                        "file_key string, size_bytes bigint, landed boolean"))
+            failed = copied.where(~F.col("landed")).count()
+            if failed:
+                batch.unpersist()
+                raise RuntimeError(f"{failed} files failed to land in batch {batch_id}")
         batch.write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
         (batch.select("file_key", "size_bytes", F.col("listing_id").alias("landed_listing_id"),
                       F.lit(batch_id).cast("bigint").alias("batch_id"))

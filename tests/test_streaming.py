@@ -78,3 +78,25 @@ def test_landing_stream_equals_previous_size_rule(spark, data_dir, scratch):
                .select("listing_id", "file_key", "size_bytes",
                        F.when(F.col("prev").isNull(), "new").otherwise("changed").alias("action")))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_landing_stream_copies_files(spark, scratch):
+    # Made-up landing area with two snapshots; b.csv grows between them.
+    src = os.path.join(scratch, "src")
+    os.makedirs(os.path.join(src, "station"))
+    for name, text in [("station/a.csv", "a"), ("station/b.csv", "bbb")]:
+        with open(os.path.join(src, name), "w") as f:
+            f.write(text)
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(1, t0, "station/a.csv", 1, t0), (1, t0, "station/b.csv", 2, t0),
+            (2, t0, "station/a.csv", 1, t0), (2, t0, "station/b.csv", 3, t0), (2, t0, "station/.gitkeep", 0, t0)]
+    feed = os.path.join(scratch, "feed", "landing_listing.parquet")
+    spark.createDataFrame(rows, "listing_id bigint, listed_at timestamp_ntz, file_key string, size_bytes bigint, "
+                                "modified_at timestamp_ntz").coalesce(1).write.parquet(feed)
+    bronze = os.path.join(scratch, "bronze")
+    got = LS.landing_stream_ingest(spark, os.path.join(scratch, "feed"), out=os.path.join(scratch, "out"),
+                                   source_root=src, bronze_root=bronze)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, "station/a.csv", 1, "new"), (1, "station/b.csv", 2, "new"), (2, "station/b.csv", 3, "changed")]
+    assert open(os.path.join(bronze, "station", "b.csv")).read() == "bbb"
