@@ -17,7 +17,7 @@ from hydrolake.session import build_session
 
 MODULES = ["hydrolake.plans.bronze", "hydrolake.plans.silver", "hydrolake.plans.gold",
            "hydrolake.plans.reports", "hydrolake.plans.analytics", "hydrolake.plans.eda",
-           "hydrolake.streaming.observations", "hydrolake.streaming.landing"]
+           "hydrolake.streaming.observations", "hydrolake.streaming.landing", "hydrolake.sources.tables"]
 
 
 def find(name: str):
