@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions import to_double, to_float
 from hydrolake.operators.quality import first_per_key
+from hydrolake.operators.rows import filter_bbox
 from hydrolake.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0088
@@ -65,9 +66,13 @@ def match_stations(stations: DataFrame, valid_samples: DataFrame) -> DataFrame:
     return stations.join(areas, "area_name", "left_semi")
 
 
+# Inclusive box around Great Britain: latitude 49 to 61, longitude -9 to 2.
+NATIONAL_BOX = (49, 61, -9, 2)
+
+
 def in_national_box(stations: DataFrame) -> DataFrame:
-    """Latitude in [49, 61] and longitude in [-9, 2], inclusive, on the float values."""
-    return stations.where(F.col("latitude").between(49, 61) & F.col("longitude").between(-9, 2))
+    """Stations whose float coordinates lie in the national box, inclusive."""
+    return filter_bbox(stations, "latitude", "longitude", NATIONAL_BOX)
 
 
 def first_stations(stations: DataFrame, limit: int | None) -> DataFrame:

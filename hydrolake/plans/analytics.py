@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions import md5_fraction, row_key, strict_dmy_date, strict_moment, to_double, to_float
+from hydrolake.functions import row_key, strict_dmy_date, strict_moment, to_double, to_float
 from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
 from hydrolake.operators import wqi
 from hydrolake.operators.model import fit_and_predict
+from hydrolake.operators.rows import sample_rows
 from hydrolake.plans import gold, silver
 from hydrolake.schemas import (
     AMMONIA_CODE, NITRATE_CODE, OBSERVATION_COLUMNS, PH_CODE, SAMPLE_COLUMNS, SAMPLE_MEASURES,
@@ -130,7 +131,7 @@ def observations_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_row_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
     """Repeatable sample of valid observations chosen by a hash of the id."""
-    return (silver.observations_valid(spark, root).where(md5_fraction("id") < fraction)
+    return (sample_rows(silver.observations_valid(spark, root), fraction, key="id")
             .select("id", "sampling_point_notation", "determinand_notation", "result_clean"))
 
 
