@@ -147,7 +147,8 @@ def samples_with_lineage(spark: SparkSession, root: str, run_id: str = "run-0000
     """Raw samples tagged with source file, processing time and run id."""
     return raw_samples(spark, root).select(
         *SAMPLE_COLUMNS, "source_file",
-        F.lit(processed_at).cast("timestamp_ntz").alias("processed_at"),
+        # Built from text: a naive time never passes through a time zone.
+        F.lit(processed_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("processed_at"),
         F.lit(run_id).alias("pipeline_run_id"))
 
 
