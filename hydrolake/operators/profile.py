@@ -197,8 +197,13 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     # least/greatest skip NULLs, so clamp only a defined coefficient.
     r = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a, b in pairs])
-    return stats.select(names[F.col("pair")]["col_a"].alias("col_a"), names[F.col("pair")]["col_b"].alias("col_b"),
-                        F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    # Every pair gets a row, also for an empty table: the pair numbers come from
+    # a global aggregate, which always yields one row.
+    every = df.agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
+    return every.join(stats, "pair", "left").select(
+        names[F.col("pair")]["col_a"].alias("col_a"), names[F.col("pair")]["col_b"].alias("col_b"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
 
 
 def skewness_profile(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -86,6 +86,9 @@ def test_correlation_against_numpy(typed, spark):
             assert math.isclose(r.r, np.corrcoef(x[keep], y[keep])[0, 1], rel_tol=1e-6, abs_tol=1e-9)
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, None)], "a double, b double")
     assert P.correlation_matrix(const, ["a", "b"]).first().r is None
+    empty = spark.createDataFrame([], "a double, b double, c double")
+    assert sorted(tuple(r) for r in P.correlation_matrix(empty, ["a", "b", "c"]).collect()) == [
+        ("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None)]
 
 
 def test_histogram_and_density(spark, data_dir):
