@@ -31,11 +31,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 def enforce_schema(df: DataFrame, schema) -> DataFrame:
-    """Exactly the schema's columns, order and types; a missing column fails."""
+    """Exactly the schema's columns, order and types.
+
+    A missing column fails here; `DataFrame.to` then reorders and fails at
+    analysis on any type it cannot widen safely (text into a number, say).
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for the Gold schema: {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*schema.fieldNames()).to(schema)
 
 
 def gold_dimension(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,

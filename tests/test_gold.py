@@ -50,3 +50,15 @@ def test_partition_profile_counts_rows(spark, data_dir, scratch):
     want = gold.gold_samples(spark, root).groupBy("station_id", "year").count().collect()
     assert sorted((r.station_id, r.year, r.rows) for r in prof) == sorted((r[0], r[1], r[2]) for r in want)
     assert all(r.bytes > 0 for r in prof)
+
+
+def test_schema_mismatch_fails(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    wrong = spark.createDataFrame([("x",)], "station_id string").select(
+        *[F.lit("1").alias(f.name) if f.name != "station_id" else F.col("station_id")
+          for f in GOLD_SAMPLES_SCHEMA.fields])
+    with pytest.raises(AnalysisException):
+        gold.enforce_schema(wrong, GOLD_SAMPLES_SCHEMA)
+    with pytest.raises(ValueError):
+        gold.enforce_schema(wrong.drop("year"), GOLD_SAMPLES_SCHEMA)
