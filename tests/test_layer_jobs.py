@@ -48,3 +48,9 @@ def test_gold_from_written_silver_equals_gold_from_raw(spark, data_dir, scratch)
     for t, schema in (("samples", GOLD_SAMPLES_SCHEMA),):
         assert_same_rows(spark.read.schema(schema).parquet(os.path.join(scratch, "g1", t)).collect(),
                          spark.read.schema(schema).parquet(os.path.join(scratch, "g2", t)).collect())
+
+
+def test_silver_merge_equals_validating_everything(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    merged = silver.observations_silver_merge(spark, root, os.path.join(scratch, "merge"), buckets=8)
+    assert_same_rows(merged.collect(), silver.observations_valid(spark, root).collect())

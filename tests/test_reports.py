@@ -134,3 +134,28 @@ def test_determinand_stats(spark, root):
         assert r.n == len(vals)
         if vals:
             assert np.isclose(r.mean, np.mean(vals)) and (r.min, r.max) == (min(vals), max(vals))
+
+
+def _num(v, strip_sign=False):
+    if v is None:
+        return None
+    s = v.strip()
+    if strip_sign and s[:1] in ("<", ">"):
+        s = s[1:]
+    return float(s) if DEC.match(s) else None
+
+
+def test_domain_audit_bronze(spark, root):
+    got = {(r.layer, r.check): r.rows for r in reports.domain_audit(spark, root).collect()}
+    s = raw(root, "water_samples")
+    ph = [_num(v) for v in s["ph_ph_units"]]
+    do = [_num(v) for v in s["dissolved_oxygen_mg_l"]]
+    assert got[("bronze_samples", "ph_out")] == sum(1 for v in ph if v is not None and not 0 <= v <= 14)
+    assert got[("bronze_samples", "do_negative")] == sum(1 for v in do if v is not None and v < 0)
+    o = raw(root, "water_observations")
+    vals = [(lab, _num(v, strip_sign=True)) for lab, v in zip(o["determinand_pref_label"], o["result"])]
+    assert got[("bronze_observations", "temperature_out")] == sum(
+        1 for lab, v in vals if lab == "Temperature of Water" and v is not None and not -10 <= v <= 50)
+    assert got[("bronze_observations", "ph_out")] == sum(
+        1 for lab, v in vals if lab == "pH" and v is not None and not 0 <= v <= 14)
+    assert got[("silver", "obs_temperature_out")] == 0
