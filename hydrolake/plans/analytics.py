@@ -227,3 +227,26 @@ def determinand_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("tests"), F.count_if(above).alias("above"),
                       F.count_if(below).alias("below"))
                  .withColumn("share", (F.col("above") + F.col("below")) / F.col("tests")))
+
+
+def station_month_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal compliance: per station, calendar month and guideline determinand.
+
+    Valid observations with a numeric result and a real sampling time are
+    tested against the determinand's guideline (a NULL bound tests nothing).
+    Columns: station_id, month (1-12), determinand_notation, tests, mean,
+    exceed_share (tests outside the guideline / tests).
+    """
+    limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
+    v = F.col("result_clean").cast("double")
+    outside = ((F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper")))
+               | (F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))))
+    obs = (silver.observations_valid(spark, root)
+           .where(F.col("result_clean").isNotNull())
+           .select(F.col("sampling_point_notation").alias("station_id"), "determinand_notation",
+                   F.month(strict_moment("phenomenon_time")).alias("month"), "result_clean")
+           .where(F.col("month").isNotNull())
+           .join(F.broadcast(limits), "determinand_notation"))  # one row per determinand
+    return (obs.groupBy("station_id", "month", "determinand_notation")
+               .agg(F.count(F.lit(1)).alias("tests"), F.avg(v).alias("mean"),
+                    (F.count_if(outside) / F.count(F.lit(1))).alias("exceed_share")))

@@ -159,3 +159,23 @@ def test_domain_audit_bronze(spark, root):
     assert got[("bronze_observations", "ph_out")] == sum(
         1 for lab, v in vals if lab == "pH" and v is not None and not 0 <= v <= 14)
     assert got[("silver", "obs_temperature_out")] == 0
+
+
+def test_station_month_profile(spark, root):
+    from hydrolake.plans import analytics
+    got = {(r.station_id, r.month, r.determinand_notation): r for r in analytics.station_month_profile(spark, root).collect()}
+    limits = {r["determinand_notation"]: (r["lower"], r["upper"]) for _, r in raw(root, "guideline_limits").iterrows()}
+    want = {}
+    for r in silver.observations_valid(spark, root).collect():
+        m = _moment(r.phenomenon_time)
+        if r.result_clean is None or m is None or r.determinand_notation not in limits:
+            continue
+        lo, hi = limits[r.determinand_notation]
+        x = float(r.result_clean)
+        out = (hi is not None and not np.isnan(hi) and x > hi) or (lo is not None and not np.isnan(lo) and x < lo)
+        want.setdefault((r.sampling_point_notation, m.month, r.determinand_notation), []).append((x, out))
+    assert set(got) == set(want)
+    for k, vals in want.items():
+        assert got[k].tests == len(vals)
+        assert np.isclose(got[k].mean, np.mean([x for x, _ in vals]))
+        assert np.isclose(got[k].exceed_share, sum(o for _, o in vals) / len(vals))
