@@ -12,6 +12,7 @@ from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
 from hydrolake.operators import wqi
 from hydrolake.operators.model import fit_and_predict
+from hydrolake.operators.quality import first_per_key
 from hydrolake.operators.rows import sample_rows
 from hydrolake.plans import gold, silver
 from hydrolake.schemas import (
@@ -250,3 +251,41 @@ def station_month_profile(spark: SparkSession, root: str) -> DataFrame:
     return (obs.groupBy("station_id", "month", "determinand_notation")
                .agg(F.count(F.lit(1)).alias("tests"), F.avg(v).alias("mean"),
                     (F.count_if(outside) / F.count(F.lit(1))).alias("exceed_share")))
+
+
+def station_exceedance_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive sampled days outside the guideline, per station and determinand.
+
+    A sampled day counts as exceeding when any test that day is outside the
+    guideline. Runs follow the order of sampled days (days without samples do
+    not break a run). The run key is the gaps-and-islands difference of two
+    row numbers over the station's days, so each window holds one station's
+    days for one determinand. Columns: station_id, determinand_notation,
+    sampled_days, exceeding_days, longest_run, run_start, run_end (the first
+    longest run).
+    """
+    limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
+    v = F.col("result_clean").cast("double")
+    outside = ((F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper")))
+               | (F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))))
+    days = (silver.observations_valid(spark, root)
+            .where(F.col("result_clean").isNotNull() & F.col("sampling_point_notation").isNotNull())
+            .select(F.col("sampling_point_notation").alias("station_id"), "determinand_notation",
+                    F.to_date(strict_moment("phenomenon_time")).alias("day"), "result_clean")
+            .where(F.col("day").isNotNull())
+            .join(F.broadcast(limits), "determinand_notation")  # one row per determinand
+            .groupBy("station_id", "determinand_notation", "day")
+            .agg(F.max(outside).alias("exceeded")))
+    key = ["station_id", "determinand_notation"]
+    by_day = Window.partitionBy(*key).orderBy("day")
+    by_flag = Window.partitionBy(*key, "exceeded").orderBy("day")
+    flagged = days.withColumn("island", F.row_number().over(by_day) - F.row_number().over(by_flag))
+    runs = (flagged.where("exceeded").groupBy(*key, "island")
+                   .agg(F.count(F.lit(1)).alias("length"), F.min("day").alias("run_start"),
+                        F.max("day").alias("run_end")))
+    longest = first_per_key(runs, key, [F.col("length").desc(), F.col("run_start").asc()])
+    totals = days.groupBy(*key).agg(F.count(F.lit(1)).alias("sampled_days"),
+                                    F.count_if("exceeded").alias("exceeding_days"))
+    return totals.join(longest, key, "left").select(
+        *key, "sampled_days", "exceeding_days",
+        F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("longest_run"), "run_start", "run_end")

@@ -179,3 +179,33 @@ def test_station_month_profile(spark, root):
         assert got[k].tests == len(vals)
         assert np.isclose(got[k].mean, np.mean([x for x, _ in vals]))
         assert np.isclose(got[k].exceed_share, sum(o for _, o in vals) / len(vals))
+
+
+def test_station_exceedance_runs(spark, root):
+    from hydrolake.plans import analytics
+    got = {(r.station_id, r.determinand_notation): r for r in analytics.station_exceedance_runs(spark, root).collect()}
+    limits = {r["determinand_notation"]: (r["lower"], r["upper"]) for _, r in raw(root, "guideline_limits").iterrows()}
+    days = {}
+    for r in silver.observations_valid(spark, root).collect():
+        m = _moment(r.phenomenon_time)
+        if r.result_clean is None or m is None or r.sampling_point_notation is None or r.determinand_notation not in limits:
+            continue
+        lo, hi = limits[r.determinand_notation]
+        x = float(r.result_clean)
+        out = bool((hi is not None and not np.isnan(hi) and x > hi) or (lo is not None and not np.isnan(lo) and x < lo))
+        k = (r.sampling_point_notation, r.determinand_notation)
+        days.setdefault(k, {})
+        days[k][m.date()] = days[k].get(m.date(), False) or out
+    assert set(got) == set(days)
+    for k, d in days.items():
+        best, start, cur, cur_start = 0, None, 0, None
+        for day in sorted(d):
+            if d[day]:
+                cur, cur_start = cur + 1, (cur_start if cur else day)
+                if cur > best:
+                    best, start = cur, cur_start
+            else:
+                cur = 0
+        r = got[k]
+        assert (r.sampled_days, r.exceeding_days, r.longest_run) == (len(d), sum(d.values()), best)
+        assert r.run_start == start
