@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "hydrolake",
@@ -50,3 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job `name` under the shared folder."""
     return f"{shared_dir(spark)}/hydrolake/{name}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` written to a new table of the shared folder and read back.
+
+    Later steps read the table instead of repeating the work, whichever executors are lost.
+    """
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
