@@ -16,7 +16,7 @@ WINDOW = 32
 OVERLAP = 6
 WIDTH = 32
 SHARED_UNITS = 32
-WINDOWS_AT_ONCE = 128
+WINDOWS_AT_ONCE = 16
 #: A float whose bits are the integer SLOPE * x + ONE is close to exp(x): exact at the powers of two, linear in between.
 SLOPE, ONE = (1 << 23) / np.log(2), 0x3F800000
 #: The unit before a text starts and after it ends.
