@@ -44,7 +44,7 @@ def log_ratios(counts: np.ndarray, shared_ratio: np.ndarray, totals: np.ndarray)
 
     `shared_ratio` holds what each class gives of the mass that discounting frees, by row and class.
     """
-    freed = np.minimum(counts, DISCOUNT).sum(axis=0) / totals
+    freed = np.maximum(np.minimum(counts, DISCOUNT).sum(axis=0) / totals, 1e-9)
     p = np.maximum(counts - DISCOUNT, 0) / totals + freed * shared_ratio
     return np.log(p[:, 1] / p[:, 0])
 
@@ -101,7 +101,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 50) -> Toxic
         prior = (labels.sum() + 0.5) / (len(labels) + 1)
         model.slope, model.offset = 0.0, float(np.log(prior / (1 - prior)))
         return model
-    x, fold = np.zeros(len(labels)), np.arange(len(labels)) % 2 == 0
+    in_class = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
+    x, fold = np.zeros(len(labels)), in_class % 2 == 0
     for part in (fold, ~fold):
         x[part] = fit_counts(texts.filter(pa.array(~part)), labels[~part]).passages(texts.filter(pa.array(part)))
     weights, inputs = np.zeros(2), np.stack([x, np.ones(len(x))], axis=1)
