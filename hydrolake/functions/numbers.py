@@ -75,7 +75,7 @@ def result_clean(c) -> Column:
     gives 0.5, ` >100 ` gives 100 and `1<2` gives 12; `<=5` and coded text give
     NULL.
     """
-    return _cast_number(F.translate(strip_ws(c), "<>", ""), "float")
+    return _cast_number(strip_ws(F.translate(strip_ws(c), "<>", "")), "float")
 
 
 def censor_sign(c) -> Column:
@@ -88,4 +88,4 @@ def unsigned_value(c) -> Column:
     """Result read as double after dropping one leading `<` or `>` (profiling form)."""
     s = strip_ws(c)
     s = F.when(s.startswith("<") | s.startswith(">"), F.substring(s, 2, 1 << 30)).otherwise(s)
-    return _cast_number(s, "double")
+    return _cast_number(strip_ws(s), "double")

@@ -8,7 +8,7 @@ distributed Spark ML stages, so no row set is collected for fitting.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ def fit_and_predict(train: DataFrame, test: DataFrame, features: list[str], labe
     te = test.select(key, label, *cast)
     model = class_pipeline(features, label).fit(tr)
     labels = model.stages[2].labels
-    scored = model.transform(te)
+    # Scoring leaves the label out, so a row whose class training never saw is predicted too.
+    scored = PipelineModel([s for i, s in enumerate(model.stages) if i != 2]).transform(te)
     back = IndexToString(inputCol="pred_idx", outputCol="predicted", labels=labels)
     return back.transform(scored).select(key, F.col(label).alias("actual"), "predicted")

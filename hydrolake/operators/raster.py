@@ -153,7 +153,8 @@ def focal_mean(points: DataFrame, key: list[str], tiles: DataFrame, meta: DataFr
     located = point_to_cell(points, meta_row).checkpoint(eager=True)
     kmax = max(window_k(r) for r in radii_km)
     offsets = F.sequence(F.lit(-kmax), F.lit(kmax))
-    probes = (located.select(*key, "cell_row", "cell_col", F.explode(offsets).alias("dr"))
+    near_grid = F.col("cell_row").between(-(1 << 40), 1 << 40) & F.col("cell_col").between(-(1 << 40), 1 << 40)
+    probes = (located.where(near_grid).select(*key, "cell_row", "cell_col", F.explode(offsets).alias("dr"))
                      .select(*key, "cell_row", "cell_col", "dr", F.explode(offsets).alias("dc"))
                      .select(*key, "dr", "dc",
                              (F.col("cell_row") + F.col("dr")).alias("r"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hydrolake.functions import to_double, to_float
 from hydrolake.operators.quality import first_per_key
 from hydrolake.operators.rows import filter_bbox
-from hydrolake.session import ensure_checkpoint_dir
+from hydrolake.operators.components import connected_components
+from hydrolake.session import stage
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -110,49 +111,23 @@ def label_conflicts(valid_observations: DataFrame) -> DataFrame:
     return side("code", "code", "label").unionByName(side("label", "label", "code"))
 
 
-def identity_groups(valid_observations: DataFrame, checkpoint_every: int = 4,
-                    max_rounds: int = 100) -> DataFrame:
-    """Connected components of the bipartite code-label graph.
+def identity_groups(valid_observations: DataFrame) -> DataFrame:
+    """Station codes linked through shared labels, by connected components of the code-label graph.
 
-    Min-label propagation: every code starts as its own group; each round a
-    label takes the smallest group of its codes and each code the smallest
-    group of its labels. Rounds stop when no code changes; lineage is cut with
-    a reliable checkpoint every few rounds. Each round is two hash aggregates
-    and a join, so a label shared by many codes is combined map-side.
-    Columns: station_id, group_id (smallest code of the component),
-    group_size (codes), labels.
+    Columns: station_id, group_id (smallest code of the component), group_size (codes), labels.
     """
-    ensure_checkpoint_dir(valid_observations.sparkSession)
-    pairs = label_pairs(valid_observations).persist()
+    # Code nodes sort before label nodes, so a component is named after its smallest code.
+    pairs = stage(label_pairs(valid_observations).select(
+        F.concat(F.lit("c"), "code").alias("a"), F.concat(F.lit("l"), "label").alias("b")), "identity-pairs")
     # Every code is a node, also one that never carries a label.
-    codes = (valid_observations.where(F.col("sampling_point_notation").isNotNull())
-             .select(F.col("sampling_point_notation").alias("code")).distinct())
-    groups = codes.withColumn("grp", F.col("code"))
-    previous = None
-    for i in range(max_rounds):
-        per_label = (pairs.join(groups, "code").groupBy("label").agg(F.min("grp").alias("lgrp")))
-        via_labels = pairs.join(per_label, "label").groupBy("code").agg(F.min("lgrp").alias("grp2"))
-        new = (groups.join(via_labels, "code", "left")
-                     .select("code", F.least("grp", "grp2").alias("grp"),
-                             F.coalesce(F.col("grp2") < F.col("grp"), F.lit(False)).alias("moved")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        moved = new.where("moved").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        groups = new.drop("moved")
-        if moved == 0:
-            break
-    with_labels = pairs.join(groups, "code")
-    sizes = (groups.groupBy("grp").agg(F.count(F.lit(1)).alias("group_size"))
-             .join(with_labels.groupBy("grp").agg(F.count_distinct("label").alias("labels")), "grp", "left")
-             .fillna(0, ["labels"]))
-    return (groups.join(sizes, "grp")
-                  .select(F.col("code").alias("station_id"), F.col("grp").alias("group_id"),
-                          F.col("group_size").cast("bigint"), F.col("labels").cast("bigint")))
+    code = F.concat(F.lit("c"), "sampling_point_notation")
+    alone = valid_observations.where(code.isNotNull()).select(code.alias("a"), code.alias("b")).distinct()
+    nodes = stage(connected_components(pairs.unionByName(alone)), "identity-groups")
+    is_code = F.col("node").startswith("c")
+    sizes = nodes.groupBy("component").agg(F.count_if(is_code).alias("group_size"), F.count_if(~is_code).alias("labels"))
+    return nodes.where(is_code).join(sizes, "component").select(
+        F.substring("node", 2, 1 << 30).alias("station_id"), F.substring("component", 2, 1 << 30).alias("group_id"),
+        "group_size", "labels")
 
 
 # Positions per block of the exact all-pairs search in coordinate_drift.

@@ -25,11 +25,16 @@ from hydrolake.sources.tables import raw_observations, raw_samples, table
 
 # ---- index -----------------------------------------------------------------
 
+def station_results(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric results of valid observations with station and year, as Gold observations hold them."""
+    return silver.observations_valid(spark, root).select(
+        F.col("sampling_point_notation").alias("station_id"), year_from_text("phenomenon_time", 1).alias("year"),
+        "determinand_notation", "result_clean").where(F.col("year").isNotNull() & F.col("result_clean").isNotNull())
+
+
 def ccme_score(spark: SparkSession, root: str) -> DataFrame:
     """CCME index per station and year from Gold observations and guideline limits."""
-    go = gold.gold_observations(spark, root)
-    tests = go.where(F.col("year").isNotNull() & F.col("result_clean").isNotNull()).select(
-        "station_id", "year", "determinand_notation", F.col("result_clean").alias("value"))
+    tests = station_results(spark, root).withColumnRenamed("result_clean", "value")
     return wqi.ccme_score(tests, table(spark, root, "guideline_limits"), ["station_id", "year"])
 
 
@@ -64,9 +69,7 @@ def nitrate_vs_density(spark: SparkSession, root: str) -> DataFrame:
 
 def station_determinand_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
     """Least-squares yearly slope of each determinand's mean at each station."""
-    go = gold.gold_observations(spark, root).where(
-        F.col("year").isNotNull() & F.col("station_id").isNotNull()
-        & F.col("result_clean").isNotNull() & ~F.isnan("result_clean"))
+    go = station_results(spark, root).where(F.col("station_id").isNotNull() & ~F.isnan("result_clean"))
     yearly = go.groupBy("station_id", "determinand_notation", "year").agg(
         F.avg(F.col("result_clean").cast("double")).alias("m"))
     return (yearly.groupBy("station_id", "determinand_notation").agg(

@@ -8,7 +8,7 @@ without a cap the join is left to adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions import to_float, year_from_text
@@ -25,11 +25,6 @@ from hydrolake.sources.tables import table
 GOLD_RADIUS_KM = 5.0
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast hint only when the frame has a proven row bound."""
-    return F.broadcast(df) if max_rows is not None and max_rows <= 100_000 else df
-
-
 def enforce_schema(df: DataFrame, schema) -> DataFrame:
     """Exactly the schema's columns, order and types.
 
@@ -54,13 +49,12 @@ def gold_dimension(spark: SparkSession, root: str, radius_km: float = GOLD_RADIU
     return dim.select("station_id", "area_name", "population_density")
 
 
-def gold_samples_from(valid: DataFrame, dim: DataFrame, max_stations: int | None) -> DataFrame:
+def gold_samples_from(valid: DataFrame, dim: DataFrame) -> DataFrame:
     """Typed valid samples joined to the dimension on area = area_name (inner)."""
     typed = valid.select(
         year_from_text("sample_date", 7).alias("year"),
         *[to_float(c).alias(c) if c in SAMPLE_MEASURES else F.col(c) for c in SAMPLE_COLUMNS])
-    d = bounded_broadcast(dim.select(F.col("area_name").alias("area"), "station_id",
-                                     "population_density"), max_stations)
+    d = dim.select(F.col("area_name").alias("area"), "station_id", "population_density")
     return enforce_schema(typed.join(d, "area"), GOLD_SAMPLES_SCHEMA)
 
 
@@ -68,10 +62,10 @@ def gold_samples(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_
                  max_stations: int | None = silver.MAX_STATIONS) -> DataFrame:
     """Typed Gold samples of matched sites with population density at `radius_km`."""
     return gold_samples_from(silver.samples_valid(spark, root),
-                             gold_dimension(spark, root, radius_km, max_stations), max_stations)
+                             gold_dimension(spark, root, radius_km, max_stations))
 
 
-def gold_observations_from(valid: DataFrame, dim: DataFrame, max_stations: int | None) -> DataFrame:
+def gold_observations_from(valid: DataFrame, dim: DataFrame) -> DataFrame:
     """Valid observations with year and density; unmatched stations keep NULL density.
 
     The dimension is first reduced to one row per station_id (smallest
@@ -86,7 +80,7 @@ def gold_observations_from(valid: DataFrame, dim: DataFrame, max_stations: int |
         "sampling_point_status", "sampling_point_type", "phenomenon_time",
         "sampling_purpose", "sample_material_type", "determinand_notation",
         "determinand_pref_label", "result_clean", "unit")
-    joined = facts.join(bounded_broadcast(one, max_stations), "station_id", "left")
+    joined = facts.join(one, "station_id", "left")
     return enforce_schema(joined, GOLD_OBSERVATIONS_SCHEMA)
 
 
@@ -94,7 +88,7 @@ def gold_observations(spark: SparkSession, root: str, radius_km: float = GOLD_RA
                       max_stations: int | None = silver.MAX_STATIONS) -> DataFrame:
     """Gold observations: every valid observation once, density where the station is known."""
     return gold_observations_from(silver.observations_valid(spark, root),
-                                  gold_dimension(spark, root, radius_km, max_stations), max_stations)
+                                  gold_dimension(spark, root, radius_km, max_stations))
 
 
 def dimension_at_radius(spark: SparkSession, dim: DataFrame, root: str, radius_km: float) -> DataFrame:
@@ -107,7 +101,7 @@ def dimension_at_radius(spark: SparkSession, dim: DataFrame, root: str, radius_k
 
 def gold_serving_run(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,
                      out: str | None = None, silver_dir: str | None = None) -> DataFrame:
-    """Build and write the Gold layer; return one row of counts read back.
+    """Build and write the Gold layer; return one row of counts of what this run wrote.
 
     With `silver_dir` (the output of `silver_validation_run`), Gold is built
     from the written Silver tables and dimension, the usual production path;
@@ -126,31 +120,21 @@ def gold_serving_run(spark: SparkSession, root: str, radius_km: float = GOLD_RAD
     else:
         dim = gold_dimension(spark, root, radius_km).persist()
         samples, observations = silver.samples_valid(spark, root), silver.observations_valid(spark, root)
-    gs = gold_samples_from(samples, dim, silver.MAX_STATIONS)
-    go = gold_observations_from(observations, dim, silver.MAX_STATIONS)
-    storage.write_partitioned(gs, f"{out}/samples", GOLD_PARTITION_COLUMNS)
-    storage.write_single_file(storage.read_partitioned(spark, f"{out}/samples", GOLD_SAMPLES_SCHEMA),
-                              f"{out}/samples_single")
-    storage.write_partitioned(go, f"{out}/observations", GOLD_PARTITION_COLUMNS)
+    gs = gold_samples_from(samples, dim)
+    go = gold_observations_from(observations, dim)
+    # The folders may hold partitions of earlier runs, so this run's rows are copied and counted apart from them.
+    storage.write_single_file(gs, f"{out}/samples_single")
+    samples = spark.read.schema(GOLD_SAMPLES_SCHEMA).parquet(f"{out}/samples_single")
+    storage.write_partitioned(samples, f"{out}/samples", GOLD_PARTITION_COLUMNS)
+    written = Observation()
+    storage.write_partitioned(go.observe(written, F.count(F.lit(1)).alias("rows")), f"{out}/observations",
+                              GOLD_PARTITION_COLUMNS)
     storage.write_table(dim, f"{out}/dimension")
     dim.unpersist()
-
-    def n(name, schema):
-        return (storage.read_partitioned(spark, f"{out}/{name}", schema)
-                .agg(F.count(F.lit(1)).alias("v")).withColumn("t", F.lit(name)))
-
-    stations = (spark.read.parquet(f"{out}/dimension")
-                .agg(F.count_distinct("station_id").alias("v")).withColumn("t", F.lit("stations")))
-    parts = n("samples", GOLD_SAMPLES_SCHEMA).unionByName(
-        n("observations", GOLD_OBSERVATIONS_SCHEMA)).unionByName(stations)
-
-    def pick(name):
-        return F.max(F.when(F.col("t") == name, F.col("v"))).cast("bigint")
-
-    return parts.agg(pick("samples").alias("gold_samples_rows"),
-                     pick("observations").alias("gold_observations_rows"),
-                     pick("stations").alias("stations"),
-                     F.lit(float(radius_km)).alias("radius_km"))
+    stations = spark.read.parquet(f"{out}/dimension").agg(F.count_distinct("station_id").alias("stations"))
+    return samples.agg(F.count(F.lit(1)).alias("gold_samples_rows")).join(stations).select(
+        "gold_samples_rows", F.lit(written.get["rows"]).cast("bigint").alias("gold_observations_rows"), "stations",
+        F.lit(float(radius_km)).alias("radius_km"))
 
 
 def gold_samples_readback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -159,8 +159,9 @@ def stage_tagged(tagged: DataFrame, path: str) -> DataFrame:
     instead of recomputing from the raw files.
     """
     outcome = F.when(F.size(Q.REASONS) == 0, F.lit("passed")).otherwise(F.lit("rejected"))
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return tagged.sparkSession.read.parquet(path)
+    tagged = tagged.withColumn("outcome", outcome)
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def silver_validation_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -183,7 +184,7 @@ def silver_validation_run(spark: SparkSession, root: str, out: str | None = None
                             f"{out}/{name}_rejected")
         storage.write_table(valid(staged.where(F.col("outcome") == "passed").drop("outcome")),
                             f"{out}/{name}")
-        counts[f"{name}_raw"] = spark.read.parquet(f"{out}/tagged_{name}").count()
+        counts[f"{name}_raw"] = staged.count()
     sv = spark.read.parquet(f"{out}/samples")
     ov = spark.read.parquet(f"{out}/observations")
     matched = S.match_stations(S.stations_by_label(ov), sv)
