@@ -96,6 +96,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int | None = Non
         mark = (data >= 33) & (data <= 126) & ~letter & ~((data >= 48) & (data <= 57))
         cut[1:-2] = space[1:-1] & ~space[2:]
         cut[1:-1] |= letter[:-1] & mark[1:]
+        cut[offsets[1:] - 1] = False  # white space that ends a text stays in one piece
         unusual = pc.fill_null(pc.match_substring_regex(texts, UNUSUAL_SPACE), False)
         for i in np.flatnonzero(unusual.to_numpy(zero_copy_only=False)):
             cut[offsets[i]:offsets[i + 1]] = False
