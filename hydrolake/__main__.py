@@ -1,5 +1,6 @@
 """Command line: run a layer job or print a report over a data set folder.
 
+    python -m hydrolake ingest --source FILES --bronze DIR --ledger DIR
     python -m hydrolake silver --root DATA [--out DIR]
     python -m hydrolake gold --root DATA [--radius 5.0] [--out DIR] [--silver SILVER_DIR]
     python -m hydrolake show NAME --root DATA [--rows 20]
@@ -31,6 +32,10 @@ def find(name: str):
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="hydrolake")
     sub = p.add_subparsers(dest="cmd", required=True)
+    i = sub.add_parser("ingest", help="land new and changed raw files and record them")
+    for name, text in (("--source", "folder of the raw files"), ("--bronze", "folder to land them in"),
+                       ("--ledger", "table of landed files, created at first use")):
+        i.add_argument(name, required=True, help=text)
     s = sub.add_parser("silver", help="validate raw data and write the Silver layer")
     g = sub.add_parser("gold", help="build and write the Gold layer")
     g.add_argument("--radius", type=float, default=5.0, help="density window radius in km")
@@ -40,13 +45,19 @@ def main(argv=None) -> None:
     r.add_argument("--rows", type=int, default=20)
     for q in (s, g, r):
         q.add_argument("--root", required=True, help="folder of the stored tables")
+    for q in (i, s, g, r):
         q.add_argument("--master", default="local[*]")
     for q in (s, g):
         q.add_argument("--out", default=None, help="output folder (default: a new run folder)")
     a = p.parse_args(argv)
     spark = build_session(a.master)
-    from hydrolake.plans import gold, silver
-    if a.cmd == "silver":
+    from hydrolake.plans import bronze, gold, silver
+    if a.cmd == "ingest":
+        counts = bronze.ingest_files(spark, a.source, a.bronze, a.ledger)
+        print(counts)
+        if counts["failed"]:
+            raise SystemExit(1)
+    elif a.cmd == "silver":
         silver.silver_validation_run(spark, a.root, a.out).show(truncate=False)
     elif a.cmd == "gold":
         gold.gold_serving_run(spark, a.root, a.radius, a.out, a.silver).show(truncate=False)

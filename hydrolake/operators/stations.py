@@ -195,3 +195,40 @@ __all__ = [
     "stations_by_label", "stations_by_code", "match_stations", "in_national_box",
     "first_stations", "label_conflicts", "identity_groups", "coordinate_drift",
 ]
+
+
+def common_form(label: str) -> F.Column:
+    """A label in lower case, with single spaces inside and none at its ends."""
+    return F.trim(F.regexp_replace(F.lower(label), r"(?U)\s+", " "))
+
+
+def parts_of(text: F.Column, length: F.Column, edits: int, shifts: tuple[int, int]) -> F.Column:
+    """The `edits` + 1 parts of a text of `length`, as found in `text` at all `shifts` of their places."""
+    def part(i, shift):
+        start, end = (F.floor(length * n / (edits + 1)).cast("int") for n in (i, i + 1))
+        return F.struct(length.alias("length"), i.alias("part"),
+                        F.substr(text, F.greatest(start + shift, F.lit(0)) + 1, end - start).alias("piece"))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), lambda i: F.transform(
+        F.sequence(*map(F.lit, shifts)), lambda shift: part(i, shift))))
+
+
+def nearest_labels(left: DataFrame, left_label: str, right: DataFrame, right_label: str, most_edits: int) -> DataFrame:
+    """Rows of `left` and `right` whose labels are nearest in edits of single characters, at most `most_edits`.
+
+    Labels are compared in their common form; empty ones match nothing. All labels of `right` at the smallest number
+    of edits appear. Of one more part than edits, one stays whole and moves by no more than the edits, so
+    an equi-join on parts finds every pair without comparing all.
+    """
+    left = left.withColumn("_left", common_form(left_label)).where("_left != ''")
+    right = right.withColumn("_right", common_form(right_label)).where("_right != ''")
+    size = F.length("_left")
+    lengths = F.sequence(F.greatest(size - most_edits, F.lit(1)), size + most_edits)
+    found = F.flatten(F.transform(lengths, lambda n: parts_of(F.col("_left"), n, most_edits, (-most_edits, most_edits))))
+    looked_up = left.select("_left").distinct().select("_left", F.inline(F.array_distinct(found)))
+    parts = right.select("_right").distinct().select(
+        "_right", F.inline(parts_of(F.col("_right"), F.length("_right"), most_edits, (0, 0))))
+    pairs = (looked_up.join(parts, ["length", "part", "piece"]).select("_left", "_right").distinct()
+                      .withColumn("edits", F.levenshtein("_left", "_right", most_edits)).where("edits >= 0"))
+    least = pairs.groupBy("_left").agg(F.min("edits").alias("edits"))
+    return (pairs.join(least, ["_left", "edits"]).join(left, "_left").join(right, "_right").drop("_left", "_right"))

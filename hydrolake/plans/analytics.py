@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions import row_key, strict_dmy_date, strict_moment, to_double, to_float
+from hydrolake.functions import row_key, strict_dmy_date, strict_moment, to_double, to_float, year_from_text
 from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
 from hydrolake.operators import wqi
@@ -20,6 +20,7 @@ from hydrolake.schemas import (
     TEMPERATURE_CODE,
 )
 from pyspark.sql import Window
+from hydrolake.session import stage
 from hydrolake.sources.tables import raw_observations, raw_samples, table
 
 
@@ -79,6 +80,36 @@ def station_determinand_trend(spark: SparkSession, root: str, min_years: int = 3
             .where(F.col("n_years") >= min_years))
 
 
+def station_change_points(spark: SparkSession, root: str, least_years: int = 3, spreads: float = 3.0) -> DataFrame:
+    """Years in which a station's mean of a determinand leaves the spread of its earlier years.
+
+    A year counts once its series has `least_years` earlier years, and is reported if its mean lies more than
+    `spreads` sample standard deviations from theirs. Differences of a billionth of the mean are rounding.
+    """
+    series = ["station_id", "determinand_notation"]
+    finite = ~F.isnan("result_clean") & (F.abs("result_clean") < float("inf"))
+    yearly = (station_results(spark, root).dropna(subset=series).where(finite & F.col("year").between(2000, 2026))
+              .groupBy(*series, "year").agg(F.avg(F.col("result_clean").cast("double")).alias("mean_result")))
+    past = Window.partitionBy(*series).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    rounding = 1e-9 * F.abs("earlier_mean")
+    return (yearly.withColumns({"earlier_years": F.count(F.lit(1)).over(past),
+                                "earlier_mean": F.avg("mean_result").over(past),
+                                "earlier_sd": F.stddev_samp("mean_result").over(past)})
+                  .where(F.col("earlier_years") >= least_years)
+                  .withColumn("earlier_sd", F.when(F.col("earlier_sd") < rounding, 0.0).otherwise(F.col("earlier_sd")))
+                  .where(F.abs(F.col("mean_result") - F.col("earlier_mean")) > spreads * F.col("earlier_sd") + rounding))
+
+
+def site_station_candidates(spark: SparkSession, root: str, most_edits: int = 2) -> DataFrame:
+    """For sample sites that equal no station label, the station labels within a few edits, nearest only."""
+    labels = stage(silver.stations_by_label(spark, root).select("area_name"), "station-labels")
+    sites = silver.samples_valid(spark, root).where("area is not null").groupBy("area").agg(
+        F.count(F.lit(1)).alias("samples"))
+    sites = sites.join(labels, F.col("area") == F.col("area_name"), "left_anti")
+    return S.nearest_labels(sites, "area", labels, "area_name", most_edits).select(
+        "area", "area_name", "edits", "samples")
+
+
 def sample_observation_check(spark: SparkSession, root: str, sample_column: str,
                              code: str, value_name: str) -> DataFrame:
     """A sample measure against the same determinand observed at the same-named site and day.
