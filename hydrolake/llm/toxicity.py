@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.llm.labelled import training_keys
 from hydrolake.llm.subwords import slices
-from hydrolake.llm.words import word_runs
+from hydrolake.llm.words import word_runs_by_part
 
 STEM = 4
 DISCOUNT = 2.0
@@ -61,7 +61,7 @@ class ToxicityModel:
     offset: float = 0.0
 
     def passages(self, texts: pa.Array) -> np.ndarray:
-        distinct, words, bounds = word_runs(texts)
+        distinct, words, bounds = word_runs_by_part(texts)
         known = pc.fill_null(pc.index_in(distinct, self.words), -1).to_numpy(zero_copy_only=False)
         stem = pc.index_in(pc.utf8_slice_codeunits(distinct, 0, STEM), self.stems)
         stem = pc.fill_null(stem, -1).to_numpy(zero_copy_only=False)
@@ -74,7 +74,7 @@ class ToxicityModel:
 
 def fit_counts(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """The two word models of texts with labels 0 (ordinary) and 1 (toxic)."""
-    distinct, words, bounds = word_runs(texts)
+    distinct, words, bounds = word_runs_by_part(texts)
     size = np.int64(len(distinct))
     before = np.concatenate([[size], words[:-1]])[:len(words)].astype(np.int64)
     before[bounds[:-1][np.diff(bounds) > 0]] = size

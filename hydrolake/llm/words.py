@@ -26,6 +26,19 @@ def word_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pieces.dictionary.cast(pa.large_string()), words, position[np.searchsorted(cuts, offsets)]
 
 
+def word_runs_by_part(texts: pa.Array, rows: int = 500) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As `word_runs`, a few texts at a time, so that the work on single characters needs little memory."""
+    parts = [word_runs(texts.slice(i, rows)) for i in range(0, max(len(texts), 1), rows)]
+    distinct = pa.concat_arrays([part[0] for part in parts]).dictionary_encode()
+    place = distinct.indices.to_numpy(zero_copy_only=False)
+    words, bounds, first, before = [], [np.zeros(1, np.int64)], 0, 0
+    for own, index, ends in parts:
+        words.append(place[first:first + len(own)][index])
+        bounds.append(ends[1:] + before)
+        first, before = first + len(own), before + len(index)
+    return distinct.dictionary, np.concatenate(words), np.concatenate(bounds)
+
+
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """As `word_runs`, with words parted by ASCII white space alone and only A-Z in lower case, as bytes."""
     data, offsets = text_buffer(texts)
