@@ -62,6 +62,17 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_docs):
     assert shard(odd_docs, 3).count() == odd_docs.count() and shard(odd_docs.limit(0), 3).count() == 0
 
 
+def test_a_frequent_text_fills_whole_shards_and_divides_no_other_group(spark):
+    rows = [(i, "frequent" if i < 2000 else f"text {i // 2}" if i < 4400 else f"single {i}") for i in range(6000)]
+    found = shard(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    text, shards = dict(rows), {}
+    for r in found:
+        shards.setdefault(text[r.doc_id], set()).add(r.shard)
+    assert len(shards.pop("frequent")) == 3
+    assert {len(s) for s in shards.values()} == {1}
+    assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in range(8) for i in range(750)]
+
+
 def brute_verdict(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
