@@ -75,10 +75,14 @@ def binned(features: np.ndarray, edges: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def fit_additive(features: np.ndarray, labels: np.ndarray, n_bins: int = 48, rounds: int = 150, pairs: int = 6,
-                 rate: float = 0.15) -> AdditiveModel:
-    """A model of `labels` (0 or 1). Without rows it gives 0.5; with one class, nearly that class."""
+                 rate: float = 0.15, weights: np.ndarray | None = None) -> AdditiveModel:
+    """A model of `labels` (0 or 1). Without rows it gives 0.5; with one class, nearly that class.
+
+    `weights` says how much each row counts, in proportion to the others.
+    """
     y = labels.astype(float)
-    prior = (y.sum() + 0.5) / (len(y) + 1)
+    weights = np.ones(len(y)) if weights is None else weights / weights.mean() if len(y) else weights
+    prior = ((weights * y).sum() + 0.5) / (len(y) + 1)
     edges = [np.unique(np.quantile(x, np.linspace(0, 1, n_bins + 1)[1:-1])) if len(y) else np.zeros(0)
              for x in features.T]
     model = AdditiveModel(float(np.log(prior / (1 - prior))), edges, {})
@@ -91,7 +95,7 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, n_bins: int = 48, rou
         shape = tuple(sizes[i] for i in key)
         cell = np.ravel_multi_index([bins[i] for i in key], shape)
         p = 1 / (1 + np.exp(-total))
-        return [np.bincount(cell, w, int(np.prod(shape))).reshape(shape) for w in (y - p, p * (1 - p))]
+        return [np.bincount(cell, w, int(np.prod(shape))).reshape(shape) for w in (weights * (y - p), weights * p * (1 - p))]
 
     def boost(keys):
         for key in keys * rounds:

@@ -30,10 +30,14 @@ def feature_columns() -> list:
 
 
 def fit_quality(rows: DataFrame, labels: DataFrame, rows_per_class: int) -> AdditiveModel:
-    """A model of `labels.quality`, from at most `rows_per_class` training rows of each class of `rows`."""
+    """A model of `labels.quality`, from at most `rows_per_class` training rows of each class of `rows`.
+
+    The rows are weighted so that the classes keep the shares that they have among all training rows.
+    """
     keys = F.broadcast(training_keys(labels, "quality", rows_per_class))  # bounded by rows_per_class
-    sample = rows.join(keys, "doc_id").select("label", *feature_columns()).toPandas()
-    return fit_additive(sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy())
+    sample = rows.join(keys, "doc_id").select("label", "weight", *feature_columns()).toPandas()
+    return fit_additive(sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy(),
+                        weights=sample["weight"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000,

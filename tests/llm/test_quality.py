@@ -60,6 +60,15 @@ def test_quality_scores_ignore_all_but_texts(spark, prose, odd_docs):
     assert {r.score for r in score_quality(odd_docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_scores_keep_the_class_shares_of_all_labels(spark, prose):
+    # Texts of one kind, so that only the share of good labels can tell.
+    docs = spark.createDataFrame([(i, prose(i % 7, 60)) for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(1000)], "doc_id long, quality int")
+    for most in (60, 10_000):
+        scores = [r.score for r in score_quality(docs, labels, rows_per_class=most).collect()]
+        assert 0.85 < sum(scores) / len(scores) < 0.95
+
+
 def test_toxic_words_are_found_in_long_texts(spark, prose, odd_docs):
     # "zorgul" and "blaffe" are made up for this test and stand for insults.
     insult = lambda i, text: text.replace(" ", f" {('zorgul', 'blaffe')[i // 4 % 3 == 0]} ", 3)
