@@ -94,11 +94,15 @@ def fit_counts(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
                          stems.dictionary, np.log(stem_p[:, 1] / stem_p[:, 0]))
 
 
-def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 50) -> ToxicityModel:
-    """Word models of all texts. The logistic curve is fitted to texts that the model judging them hasn't seen."""
+def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 50, shares: np.ndarray | None = None) -> ToxicityModel:
+    """Word models of all texts. The logistic curve is fitted to texts that the model judging them hasn't seen.
+
+    `shares` says how much each text counts for the curve, in proportion to the others.
+    """
     model = fit_counts(texts, labels)
+    shares = np.ones(len(labels)) if shares is None or not len(labels) else shares / shares.mean()
     if len(labels) < 4 or labels.min() == labels.max():
-        prior = (labels.sum() + 0.5) / (len(labels) + 1)
+        prior = ((shares * labels).sum() + 0.5) / (len(labels) + 1)
         model.slope, model.offset = 0.0, float(np.log(prior / (1 - prior)))
         return model
     in_class = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
@@ -108,8 +112,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 50) -> Toxic
     weights, inputs = np.zeros(2), np.stack([x, np.ones(len(x))], axis=1)
     for _ in range(rounds):  # Newton's method, with a small penalty on the slope
         p = 1 / (1 + np.exp(-inputs @ weights))
-        hessian = (inputs * (p * (1 - p))[:, None]).T @ inputs + np.diag([0.05, 1e-6])
-        weights += np.linalg.solve(hessian, inputs.T @ (labels - p) - [0.05 * weights[0], 0])
+        hessian = (inputs * (shares * p * (1 - p))[:, None]).T @ inputs + np.diag([0.05, 1e-6])
+        weights += np.linalg.solve(hessian, inputs.T @ (shares * (labels - p)) - [0.05 * weights[0], 0])
     model.slope, model.offset = map(float, weights)
     return model
 
@@ -117,12 +121,14 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 50) -> Toxic
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6_000) -> DataFrame:
     """`doc_id` of each row of `docs` (doc_id, text) with `score` from 0 to 1, higher for toxic texts.
 
-    The models learn from at most `rows_per_class` labelled training documents of each class. Only the text
-    is judged. A null text scores as an empty one; without usable labels, every score is 0.5.
+    The models learn from at most `rows_per_class` labelled training documents of each class; the classes keep
+    the shares that they have among all training labels. Only the text is judged. A null text scores as an
+    empty one; without usable labels, every score is 0.5.
     """
     keys = F.broadcast(training_keys(labels, "toxic", rows_per_class))  # bounded by rows_per_class
-    sample = docs.select("doc_id", "text").join(keys, "doc_id").orderBy(F.xxhash64("doc_id")).select("text", "label").toArrow()
-    model = fit_toxicity(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
+    sample = docs.select("doc_id", "text").join(keys, "doc_id").orderBy(F.xxhash64("doc_id")).select("text", "label", "weight").toArrow()
+    model = fit_toxicity(sample.column("text").combine_chunks(), sample.column("label").to_numpy(),
+                         shares=sample.column("weight").to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -77,3 +77,12 @@ def test_toxic_words_are_found_in_long_texts(spark, prose, odd_docs):
     assert ((model.predict(pa.array(texts[160:])) > 0.5) == [i % 4 == 0 for i in range(160, 240)]).mean() > 0.95
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in score_toxicity(odd_docs, none).collect()} == {0.5}
+
+
+def test_toxicity_scores_keep_the_class_shares_of_all_labels(spark, prose):
+    # Texts of one kind, so that only the share of toxic labels can tell.
+    docs = spark.createDataFrame([(i, prose(i % 7, 60)) for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    for most in (60, 6_000):
+        scores = [r.score for r in score_toxicity(docs, labels, rows_per_class=most).collect()]
+        assert 0.05 < sum(scores) / len(scores) < 0.2
