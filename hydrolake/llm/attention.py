@@ -8,6 +8,7 @@ with what the overlap holds as context.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,22 +107,60 @@ def train_attention(ids: np.ndarray, bounds: np.ndarray, counts: np.ndarray, n_u
               "value": (WIDTH, WIDTH), "out": (WIDTH, n_units)}
     weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
     model = AttentionModel(*units_of(counts, n_units), weights | {"bias": np.zeros(n_units, np.float32)})
-    weights = model.weights
     target = np.insert(model.unit[ids], bounds[1:], EDGE)
     before = np.concatenate([[EDGE], target])[:-1]
     if len(target) < WINDOW:
         return model
-    moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
+    descent = Descent(model)
     for step in range(1, steps + 1):
         place = random.integers(0, len(target) - WINDOW + 1, batch)[:, None] + np.arange(WINDOW)
-        units = before[place]
-        for name, slope in gradients(model, units, target[place]).items():
-            mean, square = moments[name]
+        descent.step(before[place], target[place], rate * (1 - step / (steps + 1)))
+    return model
+
+
+class Descent:
+    """Steps down the slopes of a model's weights, scaled by running means of the slopes and their squares."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in model.weights.items()}
+
+    def step(self, units: np.ndarray, target: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        for name, slope in gradients(self.model, units, target).items():
+            mean, square = self.moments[name]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
-            scale = np.sqrt(square / (1 - 0.99 ** step)) + 1e-8
-            weights[name] -= rate * (1 - step / (steps + 1)) * mean / (1 - 0.9 ** step) / scale
-    return model
+            scale = np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8
+            self.model.weights[name] -= rate * mean / (1 - 0.9 ** self.steps) / scale
+
+
+def train_further(model: AttentionModel, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 64,
+                  rate: float = 0.001) -> tuple[AttentionModel, int]:
+    """A copy of the model after one pass over all texts, and their number of ids and ends.
+
+    Each part holds the ids of some texts and the offsets between the texts.
+    """
+    random = np.random.default_rng(0)
+    model = AttentionModel(model.unit, model.share, {name: w.copy() for name, w in model.weights.items()})
+    descent, rest, total = Descent(model), np.full(1, EDGE), 0
+
+    def learn(units: np.ndarray) -> np.ndarray:
+        """Learns all full windows; returns what follows them, after the last unit learnt."""
+        end = (len(units) - 1) // WINDOW * WINDOW
+        before, target = units[:end].reshape(-1, WINDOW), units[1:end + 1].reshape(-1, WINDOW)
+        if end:
+            for some in np.array_split(random.permutation(len(before)), -(-len(before) // batch)):
+                descent.step(before[some], target[some], rate)
+        return units[end:]
+
+    for ids, bounds in parts:
+        units = np.insert(model.unit[ids], bounds[1:], EDGE)
+        total += len(units)
+        rest = learn(np.concatenate([rest, units]))
+    if len(rest) > 1:
+        learn(np.concatenate([rest, np.full(WINDOW + 1 - len(rest), EDGE)]))
+    return model, total
 
 
 def gradients(model: AttentionModel, units: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:

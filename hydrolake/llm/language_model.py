@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hydrolake.llm.attention import AttentionModel, train_attention
+from hydrolake.llm.attention import AttentionModel, train_attention, train_further
 from hydrolake.llm.subwords import encode_each, gather, load_tokenizer, slices
 from hydrolake.llm.words import spaced_words
 from hydrolake.session import stage
@@ -99,22 +99,67 @@ class LanguageModel:
         return np.append(self.counts, -1)[place]
 
 
+def count_subwords(counts: DataFrame, tokenizer: str) -> np.ndarray:
+    """How often each subword id occurs in the words of `counts` (word, n)."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_tokenizer(tokenizer)
+        total = np.zeros(encoder.get_vocab_size())
+        for batch in slices(batches, "word"):
+            size, flat = encode_each(encoder, batch.column("word"))
+            total += np.bincount(flat, np.repeat(batch.column("n").to_numpy(), size), len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+
+    found = (counts.where(F.isnotnull("word")).mapInArrow(spell, "id long, n double")
+                   .groupBy("id").agg(F.sum("n").alias("n")).toArrow())  # bounded by the vocabulary
+    return np.bincount(found.column("id").to_numpy(), found.column("n").to_numpy(), load_tokenizer(tokenizer).get_vocab_size())
+
+
+def train_on_all(model: AttentionModel, docs: DataFrame, tokenizer: str, sums: int = 16) -> AttentionModel:
+    """The model after a pass over all `docs`: every partition trains a copy, and the weights are averaged by size."""
+    names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_tokenizer(tokenizer)
+        texts = (SpelledTexts.of(encoder, batch.column("text")) for batch in slices(batches))
+        trained, n = train_further(model, ((t.ids, t.word_starts[t.bounds]) for t in texts))
+        if n:
+            yield packed(n, n * np.concatenate([trained.weights[name].ravel() for name in names]).astype(np.float64))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, 0
+        for batch in batches:
+            for size, weights in zip(batch.column("n").to_pylist(), batch.column("weights").to_pylist()):
+                n, total = n + size, total + np.frombuffer(weights)
+        if n:
+            yield packed(n, total)
+
+    def packed(n: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.tobytes()], pa.binary())], names=["n", "weights"])
+
+    schema = "n long, weights binary"
+    rows = docs.select("text").mapInArrow(train, schema).repartition(sums).mapInArrow(add, schema).collect()  # at most `sums`
+    if not rows:
+        return model
+    mean = sum(np.frombuffer(r["weights"]) for r in rows) / sum(r["n"] for r in rows)
+    parts = np.split(mean.astype(np.float32), np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1])
+    return AttentionModel(model.unit, model.share, {name: w.reshape(shape) for name, w, shape in zip(names, parts, shapes)})
+
+
 def fit(docs: DataFrame, counts: DataFrame, tokenizer: str, sample_rows: int) -> LanguageModel:
-    """Counts of the whole training corpus, and attention trained on at most `sample_rows` of its documents.
+    """Word and subword counts, and attention, of the whole training corpus.
 
-    Subword frequencies come from the corpus counts too, through the spelling of the common words.
+    Attention starts from what `sample_rows` documents teach, so that the copies trained on all documents stay
+    close enough to be averaged. The share of the word counts in the mixture is fitted to the same sample.
     """
     total, distinct, ends = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.isnull("word"), F.col("n")))).first()
     common = (counts.where((F.octet_length("word") <= COMMON_BYTES) & F.isnotnull("word"))
                     .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow())
     words, n = common.column("word").combine_chunks().cast(pa.binary()), common.column("n").to_numpy()
-    encoder = load_tokenizer(tokenizer)
     sample = docs.select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(sample_rows)
-    texts = SpelledTexts.of(encoder, sample.toArrow().column("text").combine_chunks())
-    size, flat = encode_each(encoder, words) if len(words) else (np.zeros(0, int), np.zeros(0, int))
-    ids = np.bincount(flat, np.repeat(n, size), encoder.get_vocab_size()).astype(float)
-    model = LanguageModel(train_attention(texts.ids, texts.word_starts[texts.bounds], ids), words, n,
-                          total or 0, distinct or 0, ends or 0)
+    texts = SpelledTexts.of(load_tokenizer(tokenizer), sample.toArrow().column("text").combine_chunks())
+    start = train_attention(texts.ids, texts.word_starts[texts.bounds], count_subwords(counts, tokenizer))
+    model = LanguageModel(train_on_all(start, docs, tokenizer), words, n, total or 0, distinct or 0, ends or 0)
     spelled, _ = texts.spelled(model.attention)
     seen = np.maximum(model.count_of(texts.words), 1)[texts.index] - 1  # a word mustn't vouch for itself
     for _ in range(20 if len(spelled) else 0):

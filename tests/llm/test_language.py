@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hydrolake.llm.attention import AttentionModel, gradients, train_attention
+from hydrolake.llm.attention import AttentionModel, gradients, train_attention, train_further
 from hydrolake.llm.decontamination import find_items, nearest_end, without_items
-from hydrolake.llm.language_model import score_texts
-from hydrolake.llm.subwords import tokenizer_json
+from hydrolake.llm.language_model import count_subwords, score_texts, train_on_all
+from hydrolake.llm.subwords import load_tokenizer, tokenizer_json
 
 
 def edit_distances(pattern, text, anchored):
@@ -65,6 +65,33 @@ def test_attention_gradients_and_probabilities():
     assert np.allclose(np.exp(every).sum(axis=0), 1, atol=1e-4)
 
 
+def test_further_training_covers_every_text():
+    ids = np.tile(np.arange(20), 400)
+    start = train_attention(ids[:0], np.zeros(1, int), np.bincount(ids, minlength=80).astype(float), 64)
+    parts = [(ids[:4010], np.array([0, 10, 4010])), (ids[:3990], np.array([0, 3990])), (ids[:0], np.zeros(2, int))]
+    model, n = train_further(start, parts * 10, rate=0.01)
+    bounds = np.array([0, len(ids)])
+    assert n == 10 * (8000 + 4)
+    assert model.log_probabilities(ids, bounds).mean() > start.log_probabilities(ids, bounds).mean() + 1
+
+
+def test_attention_and_subword_counts_use_the_whole_corpus(spark, prose):
+    text = tokenizer_json("word_bpe_49k.json")
+    encoder = load_tokenizer(text)
+    words = [("water", 3), ("w" * 90, 2), (None, 7)]  # the second is longer than the words that travel to every task
+    counts = count_subwords(spark.createDataFrame(words, "word string, n long").selectExpr("cast(word as binary) word", "n"), text)
+    wanted = Counter()
+    for word, n in words[:2]:
+        for i in encoder.encode(word, add_special_tokens=False).ids:
+            wanted[i] += n
+    assert {i: counts[i] for i in np.flatnonzero(counts)} == wanted
+    start = train_attention(np.zeros(0, int), np.zeros(1, int), counts)
+    docs = spark.createDataFrame([(i, prose(i, 100)) for i in range(40)], "doc_id long, text string").repartition(4)
+    trained = train_on_all(start, docs, text)
+    assert all(np.abs(trained.weights[name] - w).max() > 0 for name, w in start.weights.items())
+    assert train_on_all(start, docs.limit(0), text) is start
+
+
 def test_text_scores(spark, prose, odd_docs):
     training = spark.createDataFrame([(i, prose(i, 100)) for i in range(40)], "doc_id long, text string")
     rows = score_texts(odd_docs, training, tokenizer_json("word_bpe_49k.json"), sample_rows=20).collect()
