@@ -58,8 +58,7 @@ class SpelledTexts:
     @classmethod
     def of(cls, tokenizer: Tokenizer, texts: pa.Array) -> SpelledTexts:
         words, index, bounds = spaced_words(texts)
-        readable = pc.utf8_is_printable(words.cast(pa.large_string()))
-        size, flat = encode_each(tokenizer, pc.if_else(readable, words, pa.scalar(b"0", words.type)))
+        size, flat = encode_each(tokenizer, words)
         blank = np.flatnonzero(size == 0)
         flat, size = np.insert(flat, np.cumsum(size)[blank], 0), np.maximum(size, 1)
         ids, starts = gather(size, flat, index)

@@ -3,12 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hydrolake.llm.attention import AttentionModel, gradients, train_attention, train_further
 from hydrolake.llm.decontamination import find_items, nearest_end, without_items
-from hydrolake.llm.language_model import count_subwords, score_texts, train_on_all
+from hydrolake.llm.language_model import SpelledTexts, count_subwords, score_texts, train_on_all
 from hydrolake.llm.subwords import load_tokenizer, tokenizer_json
 
 
@@ -92,6 +93,13 @@ def test_attention_and_subword_counts_use_the_whole_corpus(spark, prose):
     assert train_on_all(start, docs.limit(0), text) is start
 
 
+def test_words_with_unprintable_characters_are_spelled_in_full():
+    encoder = load_tokenizer(tokenizer_json("word_bpe_49k.json"))
+    for word in ("\u3000river\u3000water", "water\u00a0quality", "ni\u00adtrate", "\ue000water", "river\u200dwater"):
+        assert SpelledTexts.of(encoder, pa.array([word])).ids.tolist() == encoder.encode(word, add_special_tokens=False).ids
+    assert SpelledTexts.of(encoder, pa.array(["\u3000 water"])).word_starts[1] >= 1
+
+
 def test_text_scores(spark, prose, odd_docs):
     training = spark.createDataFrame([(i, prose(i, 100)) for i in range(40)], "doc_id long, text string")
     rows = score_texts(odd_docs, training, tokenizer_json("word_bpe_49k.json"), sample_rows=20).collect()
