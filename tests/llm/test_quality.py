@@ -86,3 +86,11 @@ def test_toxicity_scores_keep_the_class_shares_of_all_labels(spark, prose):
     for most in (60, 6_000):
         scores = [r.score for r in score_toxicity(docs, labels, rows_per_class=most).collect()]
         assert 0.05 < sum(scores) / len(scores) < 0.2
+
+
+def test_toxicity_depends_on_the_word_before(prose):
+    # Made up for this test: the same two words are an insult in one order only.
+    said = lambda i: ("blaffe zorgul", "zorgul blaffe")[i % 2]
+    texts = [f"{prose(i, 20)} {said(i)} {prose(i + 1000, 20)}" for i in range(400)]
+    model = fit_toxicity(pa.array(texts[:300]), np.arange(300) % 2)
+    assert ((model.predict(pa.array(texts[300:])) > 0.5) == np.arange(300, 400) % 2).mean() > 0.9
