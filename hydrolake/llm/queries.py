@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hydrolake.llm.decontamination import find_items
 from hydrolake.llm.labelled import held_out
 from hydrolake.llm.language_model import score_texts
+from hydrolake.llm.main_text import extract_main_text
 from hydrolake.llm.near_duplicates import near_duplicates
 from hydrolake.llm.packing import pack, token_pieces
 from hydrolake.llm.quality_model import score_quality
@@ -90,3 +91,9 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     docs, test = table(spark, root, "documents"), held_out(remainder=1)
     scored = score_texts(docs, docs.where(~test), tokenizer_json("word_bpe_49k.json"))
     return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its number of characters."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
