@@ -15,7 +15,7 @@ from hydrolake.operators import quality as Q
 from hydrolake.operators import raster as R
 from hydrolake.operators import stations as S
 from hydrolake.schemas import OBSERVATION_COLUMNS, SAMPLE_COLUMNS, SAMPLE_MEASURES
-from hydrolake.session import run_dir
+from hydrolake.session import run_dir, scratch_folder
 from hydrolake.sources import storage
 from hydrolake.sources.upsert import upsert
 from hydrolake.sources.tables import raw_observations, raw_samples, table
@@ -152,44 +152,47 @@ def station_density_points(spark: SparkSession, root: str) -> DataFrame:
 # ---- the layer job ---------------------------------------------------------
 
 def stage_tagged(tagged: DataFrame, path: str) -> DataFrame:
-    """Write rule-tagged rows once, partitioned by outcome, and read them back.
+    """Write rule-tagged rows once, partitioned by `outcome`, and read them back.
 
     Both Silver outputs then read their own partition of this table, so each
     raw source is scanned once, and a lost executor re-reads stored rows
     instead of recomputing from the raw files.
     """
-    outcome = F.when(F.size(Q.REASONS) == 0, F.lit("passed")).otherwise(F.lit("rejected"))
-    tagged = tagged.withColumn("outcome", outcome)
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    if "outcome" not in tagged.columns:
+        outcome = F.when(F.size(Q.REASONS) == 0, F.lit("passed")).otherwise(F.lit("rejected"))
+        tagged = tagged.withColumn("outcome", outcome)
+    tagged.write.partitionBy("outcome").parquet(path)
     return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
+def write_silver(samples: DataFrame, observations: DataFrame, tiles: DataFrame, meta: DataFrame, out: str) -> None:
+    """Write the Silver layer under `out` from staged rows (see `stage_tagged`).
+
+    Tables: samples, observations, samples_rejected, observations_rejected, station_dimension, which is built from the
+    written facts. Further columns of the staged rows, such as their file, stay on the rejected rows.
+    """
+    spark = samples.sparkSession
+    for name, staged, valid, columns in (("samples", samples, Q.valid_samples, SAMPLE_COLUMNS),
+                                         ("observations", observations, Q.valid_observations, [*OBSERVATION_COLUMNS, "result_clean"])):
+        storage.write_table(staged.where(F.col("outcome") == "rejected").drop("outcome"), f"{out}/{name}_rejected")
+        storage.write_table(valid(staged.where(F.col("outcome") == "passed").select(*columns, Q.REASONS)), f"{out}/{name}")
+    matched = S.match_stations(S.stations_by_label(spark.read.parquet(f"{out}/observations")), spark.read.parquet(f"{out}/samples"))
+    storage.write_table(dimension_from(matched, tiles, meta), f"{out}/station_dimension")
+
+
 def silver_validation_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate both raw sources, write the Silver layer and report its counts.
 
-    Each raw source is scanned once into a rule-tagged table (`tagged_samples`,
-    `tagged_observations`: every raw row with its reasons, partitioned by
-    outcome); the valid and rejected tables are written from its partitions.
-    The dimension is built from the written Silver tables. Writes under `out`
-    (default: a new run folder in the shared folder): samples, observations,
-    samples_rejected, observations_rejected, station_dimension. Returns one
+    Each raw source is scanned once into a table of rule-tagged rows, from which the valid and the rejected rows are
+    written under `out` (default: a new run folder in the shared folder; see `write_silver`). Returns one
     row of counts read back from what was written.
     """
     out = out or run_dir(spark, "silver")
-    counts = {}
-    for name, tagged, valid in (("samples", samples_tagged(spark, root), Q.valid_samples),
-                                ("observations", observations_tagged(spark, root), Q.valid_observations)):
-        staged = stage_tagged(tagged, f"{out}/tagged_{name}")
-        storage.write_table(staged.where(F.col("outcome") == "rejected").drop("outcome"),
-                            f"{out}/{name}_rejected")
-        storage.write_table(valid(staged.where(F.col("outcome") == "passed").drop("outcome")),
-                            f"{out}/{name}")
-        counts[f"{name}_raw"] = staged.count()
-    sv = spark.read.parquet(f"{out}/samples")
-    ov = spark.read.parquet(f"{out}/observations")
-    matched = S.match_stations(S.stations_by_label(ov), sv)
-    dim = dimension_from(matched, table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"))
-    storage.write_table(dim, f"{out}/station_dimension")
+    with scratch_folder(spark, "tagged") as folder:
+        samples = stage_tagged(samples_tagged(spark, root), f"{folder}/samples")
+        observations = stage_tagged(observations_tagged(spark, root), f"{folder}/observations")
+        write_silver(samples, observations, table(spark, root, "raster_tiles"), table(spark, root, "raster_meta"), out)
+        counts = {"samples_raw": samples.count(), "observations_raw": observations.count()}
     return run_counts(spark, out, counts)
 
 

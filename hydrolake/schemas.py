@@ -23,6 +23,18 @@ OBSERVATION_COLUMNS = [
     "result", "unit",
 ]
 
+# Header names of the sample and observation files in the public archives, by column.
+SAMPLE_HEADERS = dict(zip(SAMPLE_COLUMNS, [
+    "Country", "Area", "Waterbody Type", "Date", "Ammonia (mg/l)", "Biochemical Oxygen Demand (mg/l)", "Dissolved Oxygen (mg/l)",
+    "Orthophosphate (mg/l)", "pH (ph units)", "Temperature (cel)", "Nitrogen (mg/l)", "Nitrate (mg/l)", "CCME_Values", "CCME_WQI",
+]))
+OBSERVATION_HEADERS = dict(zip(OBSERVATION_COLUMNS, [
+    "id", "samplingPoint.notation", "samplingPoint.prefLabel", "samplingPoint.longitude", "samplingPoint.latitude",
+    "samplingPoint.region", "samplingPoint.area", "samplingPoint.subArea", "samplingPoint.samplingPointStatus",
+    "samplingPoint.samplingPointType", "phenomenonTime", "samplingPurpose", "sampleMaterialType", "determinand.notation",
+    "determinand.prefLabel", "result", "unit",
+]))
+
 LINEAGE_COLUMN = "source_file"
 
 # The water quality classes of the CCME index, best first.

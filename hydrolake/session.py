@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hydrolake/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that nothing reads once the block ends; it is deleted then."""
+    path = run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """`rows` written to a new table of the shared folder and read back.
 
