@@ -23,7 +23,7 @@ def window_k(radius_km: float) -> int:
     return max(1, int(radius_km))
 
 
-def _valid_cell(value, nodata):
+def valid_cell(value, nodata):
     return (value != nodata) & ~F.isnan(value) & (value >= 0)
 
 
@@ -38,7 +38,7 @@ def raster_cells(tiles: DataFrame, meta: DataFrame) -> DataFrame:
     cells = t.select("raster_id", "row0", "col0", "width", "nodata",
                      F.posexplode("pixels").alias("i", "value"))
     return (cells
-            .where(_valid_cell(F.col("value"), F.col("nodata")))
+            .where(valid_cell(F.col("value"), F.col("nodata")))
             .select("raster_id",
                     (F.col("row0") + F.expr("i div width")).cast("int").alias("cell_row"),
                     (F.col("col0") + F.col("i") % F.col("width")).cast("int").alias("cell_col"),
@@ -63,7 +63,7 @@ def raster_profile(tiles: DataFrame, meta: DataFrame) -> DataFrame:
         "raster_id", "band",
         (F.col("col0") + F.col("width")).alias("right_col"),
         (F.col("row0") + F.col("height")).alias("bottom_row"),
-        count_pixels(lambda x: _valid_cell(x, F.col("nodata"))).alias("valid"),
+        count_pixels(lambda x: valid_cell(x, F.col("nodata"))).alias("valid"),
         count_pixels(lambda x: x == F.col("nodata")).alias("nod"),
         count_pixels(lambda x: (x != F.col("nodata")) & (F.isnan(x) | (x < 0))).alias("other"),
     )
