@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,5 +38,5 @@ def fit_and_predict(train: DataFrame, test: DataFrame, features: list[str], labe
     labels = model.stages[2].labels
     # Scoring leaves the label out, so a row whose class training never saw is predicted too.
     scored = PipelineModel([s for i, s in enumerate(model.stages) if i != 2]).transform(te)
-    back = IndexToString(inputCol="pred_idx", outputCol="predicted", labels=labels)
-    return back.transform(scored).select(key, F.col(label).alias("actual"), "predicted")
+    predicted = F.get(F.array(*map(F.lit, labels)), F.col("pred_idx").cast("int"))
+    return scored.select(key, F.col(label).alias("actual"), predicted.alias("predicted"))

@@ -54,6 +54,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hydrolake/{name}-{uuid.uuid4().hex}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder for tables that nothing reads once the block ends; it is deleted then."""
@@ -61,15 +67,14 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(spark, path)
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
-    """`rows` written to a new table of the shared folder and read back.
+def stage(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """`rows` written to a new table of the shared folder (or at `path`) and read back.
 
     Later steps read the table instead of repeating the work, whichever executors are lost.
     """
-    path = run_dir(rows.sparkSession, name)
+    path = path or run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -32,10 +32,12 @@ def test_interrupted_merge_loses_no_row(spark, scratch):
     merge(spark, rows, path, "a")
     # The state after a failure between deleting the old buckets and moving the new ones in.
     staged = spark.read.parquet(path)
-    staged.write.partitionBy(BUCKET).parquet(path + "-b")
+    staged.write.partitionBy(BUCKET).parquet(path + "-b/copy")
     staged.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{path}/{BUCKET}=1")
     assert len(read_current(spark, path, COLUMNS).collect()) < 20
     assert merge(spark, [("5", 5)], path, "b") == sorted(rows)
+    # The same name serves later merges too: their rows arrive, and the old copy stays out.
+    assert merge(spark, [("5", 50), ("new", 1)], path, "b") == sorted([r for r in rows if r[0] != "5"] + [("5", 50), ("new", 1)])
 
 
 def test_long_chains_form_one_component(spark):
