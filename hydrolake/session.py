@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +71,26 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         delete_folder(spark, path)
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def staged_tables() -> Iterator[list[str]]:
+    """Collects the folders of the tables staged within the block, for their deletion once nothing reads them."""
+    token = _staged.set([])
+    try:
+        yield _staged.get()
+    finally:
+        _staged.reset(token)
+
+
 def stage(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """`rows` written to a new table of the shared folder (or at `path`) and read back.
 
     Later steps read the table instead of repeating the work, whichever executors are lost.
     """
     path = path or run_dir(rows.sparkSession, name)
+    if _staged.get() is not None:
+        _staged.get().append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
