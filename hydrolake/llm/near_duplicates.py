@@ -2,7 +2,7 @@
 
 Candidates come from tensored min-hash tables. A document has two small collections of
 half keys, each made of a few min-hashes. Every pair of halves, one from each collection, is the
-key of a table, so that 12 + 12 halves serve 144 tables. Only halves that another document
+key of a table, so that 14 + 14 halves serve 196 tables. Only halves that another document
 shares can lead to a shared key, so others never form pairs.
 
 Documents that meet in a table form clusters, and inside a cluster the full sets are compared.
@@ -27,8 +27,8 @@ from hydrolake.llm.words import spaced_words
 from hydrolake.operators.components import connected_components
 from hydrolake.session import stage
 
-HALVES = 12
-HASHES_PER_HALF = 3
+HALVES = 14
+HASHES_PER_HALF = 4
 BLOCK = 400
 COLUMNS_AT_ONCE = 4096
 
@@ -101,9 +101,10 @@ def shared_tables(sets: DataFrame) -> DataFrame:
     """Links (a, b) between each set (doc_id, halves) and the first set that it meets in a table."""
     halves = sets.select("doc_id", F.posexplode("halves").alias("i", "half"))
     met = halves.groupBy("i", "half").count().where("count > 1").select("i", "half")
-    shared = halves.join(met, ["i", "half"]).groupBy("doc_id").agg(
+    shared = stage(halves.join(met, ["i", "half"]).groupBy("doc_id").agg(
         *[F.collect_list(F.when(side, F.struct("i", "half"))).alias(name)
           for name, side in (("left", F.col("i") < HALVES), ("right", F.col("i") >= HALVES))])
+        .where("size(left) > 0 and size(right) > 0"), "near-duplicates")
     keys = shared.select("doc_id", F.explode("left").alias("left"), "right").select(
         "doc_id", "left", F.explode("right").alias("right")).select("doc_id", F.xxhash64("left", "right").alias("key"))
     first = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -180,8 +181,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     their texts are linked. A row with a null doc_id keeps its own shingles but joins no component: its
     `component_id` is null and it is kept.
 
-    A pair of just 80 % similarity escapes all tables with a probability of about 1 in 4,000; at 85 %, it is
-    about 1 in 50,000.
+    A pair of just 80 % similarity escapes all tables with a probability of about 1 in 800; at 85 %, it is
+    about 1 in 15,000.
     """
     prints = stage(fingerprints(docs, words_each), "near-duplicates")
     sets = prints.where("print is not null and doc_id is not null").groupBy("print").agg(

@@ -43,6 +43,8 @@ def with_groups(docs: DataFrame, least: int) -> DataFrame:
     groups = sizes.join(for_lang, "_lang", "left").select("_both", F.when(F.col("count") >= least, F.col("_both"))
                                                           .when(F.col("_rest") >= least, F.col("_lang"))
                                                           .otherwise("").alias("_group"))
+    # Staged, its size is known, and Spark needn't shuffle the texts to join so small a table.
+    groups = stage(groups, "quality-groups")
     return docs.join(groups, "_both").drop("_both", "_lang")
 
 
