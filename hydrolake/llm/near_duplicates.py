@@ -191,7 +191,9 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = clusters.join(blocks, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    links = compare_clusters(docs.select("doc_id", "text").join(members, "doc_id"), words_each, percent)
+    # Members grow with the corpus, so they are merged with the texts at every size and never broadcast.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
+    links = compare_clusters(texts, words_each, percent)
     found = connected_components(links)
     groups = sets.select("print", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "print", F.coalesce("component", "doc_id").alias("component_id"))
