@@ -254,8 +254,7 @@ def determinand_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
     """
     limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
     v = F.col("result_clean").cast("double")
-    above = F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper"))
-    below = F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))
+    above, below = wqi.beyond_limits(v)
     tests = (silver.observations_valid(spark, root).where(F.col("result_clean").isNotNull())
              .join(F.broadcast(limits), "determinand_notation"))  # one row per determinand
     return (tests.groupBy("determinand_notation", F.col("sampling_point_region").alias("region"))
@@ -274,8 +273,8 @@ def station_month_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
     v = F.col("result_clean").cast("double")
-    outside = ((F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper")))
-               | (F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))))
+    above, below = wqi.beyond_limits(v)
+    outside = above | below
     obs = (silver.observations_valid(spark, root)
            .where(F.col("result_clean").isNotNull())
            .select(F.col("sampling_point_notation").alias("station_id"), "determinand_notation",
@@ -300,8 +299,8 @@ def station_exceedance_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     limits = table(spark, root, "guideline_limits").select("determinand_notation", "lower", "upper")
     v = F.col("result_clean").cast("double")
-    outside = ((F.col("upper").isNotNull() & ~F.isnan("upper") & (v > F.col("upper")))
-               | (F.col("lower").isNotNull() & ~F.isnan("lower") & (v < F.col("lower"))))
+    above, below = wqi.beyond_limits(v)
+    outside = above | below
     days = (silver.observations_valid(spark, root)
             .where(F.col("result_clean").isNotNull() & F.col("sampling_point_notation").isNotNull())
             .select(F.col("sampling_point_notation").alias("station_id"), "determinand_notation",

@@ -8,8 +8,11 @@ without a cap the join is left to adaptive execution.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hydrolake.functions import to_float, year_from_text
 from hydrolake.operators import raster as R
@@ -25,8 +28,8 @@ from hydrolake.sources.tables import table
 GOLD_RADIUS_KM = 5.0
 
 
-def enforce_schema(df: DataFrame, schema) -> DataFrame:
-    """Exactly the schema's columns, order and types.
+def enforce_schema(df: DataFrame, schema, keep: Sequence[str] = ()) -> DataFrame:
+    """Exactly the schema's columns, order and types, then the columns `keep` as they are.
 
     A missing column fails here; `DataFrame.to` then reorders and fails at
     analysis on any type it cannot widen safely (text into a number, say).
@@ -34,7 +37,7 @@ def enforce_schema(df: DataFrame, schema) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for the Gold schema: {missing}")
-    return df.select(*schema.fieldNames()).to(schema)
+    return df.select(*schema.fieldNames(), *keep).to(T.StructType([*schema.fields, *[df.schema[c] for c in keep]]))
 
 
 def gold_dimension(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,
@@ -49,13 +52,13 @@ def gold_dimension(spark: SparkSession, root: str, radius_km: float = GOLD_RADIU
     return dim.select("station_id", "area_name", "population_density")
 
 
-def gold_samples_from(valid: DataFrame, dim: DataFrame) -> DataFrame:
-    """Typed valid samples joined to the dimension on area = area_name (inner)."""
+def gold_samples_from(valid: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed valid samples joined to the dimension on area = area_name (inner), with the further columns `keep`."""
     typed = valid.select(
         year_from_text("sample_date", 7).alias("year"),
-        *[to_float(c).alias(c) if c in SAMPLE_MEASURES else F.col(c) for c in SAMPLE_COLUMNS])
+        *[to_float(c).alias(c) if c in SAMPLE_MEASURES else F.col(c) for c in SAMPLE_COLUMNS], *keep)
     d = dim.select(F.col("area_name").alias("area"), "station_id", "population_density")
-    return enforce_schema(typed.join(d, "area"), GOLD_SAMPLES_SCHEMA)
+    return enforce_schema(typed.join(d, "area"), GOLD_SAMPLES_SCHEMA, keep)
 
 
 def gold_samples(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,
@@ -65,8 +68,8 @@ def gold_samples(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_
                              gold_dimension(spark, root, radius_km, max_stations))
 
 
-def gold_observations_from(valid: DataFrame, dim: DataFrame) -> DataFrame:
-    """Valid observations with year and density; unmatched stations keep NULL density.
+def gold_observations_from(valid: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid observations with year, density and the further columns `keep`; unmatched stations keep NULL density.
 
     The dimension is first reduced to one row per station_id (smallest
     area_name), so a station with two labels cannot double its rows.
@@ -79,9 +82,9 @@ def gold_observations_from(valid: DataFrame, dim: DataFrame) -> DataFrame:
         "id", F.col("sampling_point_pref_label").alias("area_name"),
         "sampling_point_status", "sampling_point_type", "phenomenon_time",
         "sampling_purpose", "sample_material_type", "determinand_notation",
-        "determinand_pref_label", "result_clean", "unit")
+        "determinand_pref_label", "result_clean", "unit", *keep)
     joined = facts.join(one, "station_id", "left")
-    return enforce_schema(joined, GOLD_OBSERVATIONS_SCHEMA)
+    return enforce_schema(joined, GOLD_OBSERVATIONS_SCHEMA, keep)
 
 
 def gold_observations(spark: SparkSession, root: str, radius_km: float = GOLD_RADIUS_KM,
