@@ -34,8 +34,10 @@ def fit_quality(rows: DataFrame, labels: DataFrame, rows_per_class: int) -> Addi
 
     The rows are weighted so that the classes keep the shares that they have among all training rows.
     """
-    keys = F.broadcast(training_keys(labels, "quality", rows_per_class))  # bounded by rows_per_class
-    sample = rows.join(keys, "doc_id").select("label", "weight", *feature_columns()).toPandas()
+    # Named apart from columns of the documents.
+    keys = training_keys(labels, "quality", rows_per_class).withColumnsRenamed({"label": "_label", "weight": "_weight"})
+    sample = rows.join(F.broadcast(keys), "doc_id").select(  # bounded by rows_per_class
+        F.col("_label").alias("label"), F.col("_weight").alias("weight"), *feature_columns()).toPandas()
     return fit_additive(sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy(),
                         weights=sample["weight"].to_numpy(float))
 

@@ -58,6 +58,9 @@ def test_quality_scores_ignore_all_but_texts(spark, prose, odd_docs):
     scores = {r.doc_id: r.score for r in score_quality(docs, labels).collect()}
     assert all((scores[i] > 0.5) == (i % 3 > 0) for i in range(150))
     assert {r.score for r in score_quality(odd_docs, labels.limit(0)).collect()} == {0.5}
+    # Documents may have columns named like those of the labels; they pass through unchanged.
+    named = score_quality(docs.selectExpr("*", "7 as label", "8 as weight"), labels).collect()
+    assert {r.doc_id: r.score for r in named} == scores and {(r.label, r.weight) for r in named} == {(7, 8)}
 
 
 def test_quality_scores_keep_the_class_shares_of_all_labels(spark, prose):
