@@ -4,7 +4,8 @@ Both supported tokenizer kinds (byte-level BPE and lower-case word BPE) split a
 text into words, numbers and marks first and merge inside those parts only. So a
 text may be cut before the last white-space character of a run, and between an
 ASCII letter and an ASCII mark, without changing its ids. The distinct pieces of a
-batch go to the tokenizer once, and the ids of the texts are gathered from them.
+batch go to the tokenizer once, and the ids of the texts are gathered from them. Short
+pieces are remembered for later batches and tasks of the same Python worker.
 Texts with unusual white space, on which regular expression engines differ, are
 passed to the tokenizer whole.
 """
@@ -12,7 +13,9 @@ passed to the tokenizer whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,10 @@ from tokenizers import Tokenizer
 
 UNUSUAL_SPACE = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SLICE_BYTES = 16 << 20
+#: Pieces whose ids a worker remembers: how many at most (some 200 MB), and of how many characters at most.
+KNOWN_PIECES, KNOWN_LENGTH = 1_000_000, 32
+#: Pieces that go to the tokenizer in one call, whose results take far more memory than the ids.
+PIECES_AT_ONCE = 20_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -29,6 +36,7 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(text: str) -> Tokenizer:
     """A tokenizer that reads the strings of special tokens as ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,12 +75,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(a, b - a)
 
 
+@lru_cache(maxsize=2)
+def known_pieces(tokenizer: Tokenizer) -> dict[str, bytes]:
+    """Pieces that this process has encoded with `tokenizer`, and their ids as 32-bit integers."""
+    return {}
+
+
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number of ids of each text, and the ids of all."""
-    found = tokenizer.encode_batch_fast(texts.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-    found = [e.ids for e in found]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    return size, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))
+    known, texts = known_pieces(tokenizer), texts.cast(pa.large_string()).to_pylist()
+    found = list(map(known.get, texts))
+    missing = [i for i, ids in enumerate(found) if ids is None]
+    if len(known) >= KNOWN_PIECES and 2 * len(missing) > len(texts):
+        known.clear()  # these texts have other words than those remembered
+    for start in range(0, len(missing), PIECES_AT_ONCE):
+        part = missing[start:start + PIECES_AT_ONCE]
+        for i, encoding in zip(part, tokenizer.encode_batch_fast([texts[i] for i in part], add_special_tokens=False)):
+            found[i] = array("I", encoding.ids).tobytes()
+            if len(known) < KNOWN_PIECES and len(texts[i]) <= KNOWN_LENGTH:
+                known[texts[i]] = found[i]
+    return np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), np.uint32)
 
 
 def gather(size: np.ndarray, flat: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -34,8 +34,9 @@ def mask_table() -> np.ndarray:
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Vocabulary, control bytes and data bytes of an array of ids."""
-    distinct, position, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
+    encoded = pa.array(ids).dictionary_encode()
+    distinct, position = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    order = np.lexsort((distinct, -np.bincount(position, minlength=len(distinct))))
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     codes = np.zeros(-(-len(ids) // 4) * 4, "<u4")
