@@ -96,7 +96,7 @@ class ItemIndex:
         return found
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        distinct, words, bounds = word_runs(texts)
+        distinct, words, bounds = word_runs(texts, split_unspaced=True)
         number = pc.fill_null(pc.index_in(distinct, self.vocabulary), len(self.vocabulary))
         return self.matches(number.to_numpy(zero_copy_only=False).astype(np.uint64)[words] if len(words)
                             else np.zeros(0, np.uint64), bounds)
@@ -116,16 +116,16 @@ def rolling(words: np.ndarray, lengths: Sequence[int]) -> dict[int, np.ndarray]:
     return found
 
 
-def index_items(items: pa.Table, error_rate: float, least_words: int) -> ItemIndex:
-    distinct, words, bounds = word_runs(items.column("text").combine_chunks())
+def index_items(items: pa.Table, error_rate: float, exact_below: int) -> ItemIndex:
+    distinct, words, bounds = word_runs(items.column("text").combine_chunks(), split_unspaced=True)
     lists = [words[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
-    used = [i for i, x in enumerate(lists) if len(x) >= least_words]
+    used = [i for i, x in enumerate(lists) if x]
     ids = items.column("item_id").to_pylist()
     return ItemIndex(distinct, [ids[i] for i in used], [lists[i] for i in used],
-                     [int(len(lists[i]) * error_rate) for i in used])
+                     [int(len(lists[i]) * error_rate) if len(lists[i]) >= exact_below else 0 for i in used])
 
 
-def item_indexes(benchmark: DataFrame, error_rate: float, least_words: int, block_bytes: int) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, error_rate: float, exact_below: int, block_bytes: int) -> Iterator[ItemIndex]:
     """Indexes of all items of `benchmark` (item_id, text), each over about `block_bytes` of text.
 
     Every index is sent to all tasks, so this bounds what is sent at once, however many items there are.
@@ -135,19 +135,20 @@ def item_indexes(benchmark: DataFrame, error_rate: float, least_words: int, bloc
     blocks = -(-size // block_bytes)
     for block in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield index_items(items.orderBy("item_id", "text").toArrow(), error_rate, least_words)
+        yield index_items(items.orderBy("item_id", "text").toArrow(), error_rate, exact_below)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, least_words: int = 8,
+def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, exact_below: int = 8,
                block_bytes: int = 8 << 20) -> DataFrame:
     """Where items of `benchmark` (item_id, text) occur in `docs` (doc_id, text), one row per occurrence.
 
     `distance` counts the words changed, added or missing, at most `error_rate` of the item's words. `first_word` and
-    `n_words` give the passage in the document. Case and punctuation don't matter. Items with fewer than
-    `least_words` words are too common to prove anything and are left out, as are null texts.
+    `n_words` give the passage in the document. Case and punctuation don't matter. Each character of a
+    script without spaces counts as a word. Items with fewer than `exact_below` words must occur unchanged. Items without
+    any word, null ones included, occur nowhere.
     """
     found = docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    for index in item_indexes(benchmark, error_rate, least_words, block_bytes):
+    for index in item_indexes(benchmark, error_rate, exact_below, block_bytes):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 text, item, distance, first, n = np.array(index.search(batch.column("text")), np.int64).reshape(-1, 5).T
@@ -160,10 +161,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15,
     return found
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, least_words: int = 8,
+def without_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, exact_below: int = 8,
                   block_bytes: int = 8 << 20) -> DataFrame:
     """The rows of `docs` (text and any others) in which no item of `benchmark` occurs, as `find_items` looks for them."""
-    for index in item_indexes(benchmark, error_rate, least_words, block_bytes):
+    for index in item_indexes(benchmark, error_rate, exact_below, block_bytes):
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 keep = np.ones(len(batch), bool)

@@ -9,14 +9,39 @@ import pyarrow.compute as pc
 from hydrolake.llm.subwords import pieces_between, text_buffer
 
 
-def word_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+#: First and last characters of scripts that put no space between words: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+            (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+#: Spaces and marks that such scripts use.
+WIDE_MARKS = [(0x3000, 0x3020), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
+
+def wide_characters(data: np.ndarray, ranges: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of the characters of UTF-8 `data` that lie in `ranges` (from 0x800), and the bytes after them."""
+    first = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[first] >= 0xF0, 4, 3)
+    code = data[first].astype(np.int64) & np.where(size == 4, 7, 15)
+    for i in (1, 2, 3):
+        code = np.where(i < size, code << 6 | data[np.minimum(first + i, len(data) - 1)] & 63, code)
+    inside = np.any([(code >= a) & (code <= b) for a, b in ranges], axis=0)
+    return first[inside], (first + size)[inside]
+
+
+def word_runs(texts: pa.Array, split_unspaced: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct lower-case words of the texts, the words in order as indices of them, and each text's first word.
 
-    A word is a run of ASCII letters, digits and characters beyond ASCII.
+    A word is a run of ASCII letters, digits and characters beyond ASCII. With `split_unspaced`, each character of a
+    script without spaces is a word, and that script's marks belong to none.
     """
     data, offsets = text_buffer(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
     letter = np.concatenate([(data >= 97) & (data <= 122) | (data >= 48) & (data <= 57) | (data >= 128), [False]])
+    if split_unspaced:
+        start, _ = wide_characters(data, WIDE_MARKS)
+        for i in range(3):
+            letter[start + i] = False
     cut = np.concatenate([[True], letter[1:] != letter[:-1]])
+    if split_unspaced:
+        cut[np.concatenate(wide_characters(data, UNSPACED))] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     pieces = pieces_between(data, cuts)

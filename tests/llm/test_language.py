@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,22 @@ def test_changed_benchmark_items_are_found(spark, prose, odd_docs):
     assert find_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark, prose):
+    # Made up for the test: items of one to nine words, some in scripts without spaces, put into half of the texts.
+    draw = random.Random(8)
+    items = [(i, " ".join(f"w{draw.randrange(9)}q{i}" for _ in range(1 + i % 9))) for i in range(40)]
+    items += [(50, "\u6c34\u8d28\u5f88\u597d\u3002"), (51, "\u0e19\u0e49\u0e33\u0e43\u0e2a"), (52, "\u6cb3"), (53, "?!"), (54, ""), (55, "\U00020000\u6c34")]
+    docs = [(i, f"{prose(i, 30)}, {text.upper()}! {prose(i + 100, 5)}") for i, text in items if i % 2 or i >= 50]
+    docs += [(60, "\u6211\u4eec\u7684\u6c34\u8d28\uff0c\u5f88\u597d\u5417"), (61, prose(61, 40)), (62, "\u6c34 w1")]
+    plain = lambda text: [w for w in re.findall(r"[a-z0-9]+|[\u0e00-\u0eff\u4e00-\u9fff\U00020000-\U0003ffff]", text.lower())]
+    within = lambda a, b: any(b[i:i + len(a)] == a for i in range(len(b) - len(a) + 1))
+    wanted = {(d, i) for d, text in docs for i, item in items if plain(item) and within(plain(item), plain(text))}
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"), error_rate=0).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and (60, 50) in wanted
+    assert all(r.distance == 0 for r in found)
+
+
 def test_attention_gradients_and_probabilities():
     draw = np.random.default_rng(0)
     ids = draw.integers(0, 60, 3000)
