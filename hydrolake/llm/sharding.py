@@ -2,9 +2,8 @@
 
 Documents start in shards given by a hash. Each shard has a quota of places. A linked group joins, as
 a whole, the shard that holds most of it among those with room for it; if more groups want to come
-than fit, the others choose again. The rounds end when the groups left over are few. Those, and before
-the rounds the few large groups, are placed one by one; only a group that fits in no shard is divided,
-over as few shards as possible. Documents without links fill up the shards, so that their sizes differ by at most one.
+than fit, the others choose again, until no shard has room for any that is left. Large groups choose before
+small ones. Only a group that fits in no shard is divided, over as few shards as possible. Documents without links fill up the shards, so that their sizes differ by at most one.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 from hydrolake.session import stage
 
-#: Groups per shard that are placed one by one, at most.
-LISTED = 100
+#: Groups of more than this share of a shard choose first.
+LARGE = 1 / 8
 ROW_ORDER = ["doc_id", "text_crc32", "size"]
 
 
@@ -62,12 +61,13 @@ def assign(groups: list[tuple[str, int]], free: list[int]) -> list[tuple[str, in
 
 
 def propagate(groups: DataFrame, free: list[int], runs: int) -> tuple[list[DataFrame], DataFrame]:
-    """`groups` (_group, _n rows, _homes) with the `_shard` that each joins, by round, and the few that are left.
+    """`groups` (_group, _n rows, _homes) with the `_shard` that each joins, by round, and those that fit in no shard.
 
-    Takes the places from `free`.
+    Takes the places from `free`. In each round, every shard that is chosen takes at least one group. If all groups
+    together have room, those left over are fewer than the shards, since each is larger than any shard's free space.
     """
-    joined, turn = [], 0
-    while groups.count() > LISTED * len(free):
+    joined, turn, waiting = [], 0, True
+    while waiting:
         turn += 1
         fits = lambda shard: at(free, shard) >= F.col("_n")
         most = F.array_max(F.filter("_homes", lambda home: fits(home["_home"])))["_home"]
@@ -80,11 +80,12 @@ def propagate(groups: DataFrame, free: list[int], runs: int) -> tuple[list[DataF
         wishes = with_place(wishes, "_shard", ["_run"], ["_group"], F.col("_n"))
         wishes = stage(wishes.withColumn("_joins", F.coalesce(F.col("_place") + F.col("_n") <= at(free, F.col("_shard")), F.lit(False)))
                              .drop("_place", "_run"), "shard-groups")
-        taken = wishes.where("_joins").groupBy("_shard").agg(F.sum("_n").alias("_taken")).collect()  # one row per shard
-        for row in taken:
-            free[row["_shard"]] -= row["_taken"]
+        found = wishes.groupBy("_shard", "_joins").agg(F.sum("_n").alias("_sum"), F.min("_n").alias("_least")).collect()
+        for row in found:  # at most two for each shard
+            free[row["_shard"]] -= row["_sum"] if row["_joins"] else 0
         joined.append(wishes.where("_joins").drop("_joins"))
         groups = wishes.where(~F.col("_joins")).drop("_joins", "_shard")
+        waiting = any(row["_least"] <= max(free) for row in found if not row["_joins"])
     return joined, groups
 
 
@@ -95,14 +96,17 @@ def index_after(ends: list[int], value: Column) -> Column:
 
 def with_shard(rows: DataFrame, due: list[int], rows_per_task: int) -> DataFrame:
     """Adds `_shard` to `rows` (_group, _home, _run and others): where the row's group goes, null for rows without links."""
-    spark, free, most = rows.sparkSession, list(due), LISTED * len(due)
+    spark, free, joined = rows.sparkSession, list(due), []
     homes = F.collect_list(F.struct("_held", F.xxhash64("_group", "_home").alias("_tie"), "_home"))
     groups = stage(rows.groupBy("_group", "_home").agg(F.count("*").alias("_held")).groupBy("_group").agg(
         F.sum("_held").alias("_n"), homes.alias("_homes")).where("_n > 1"), "shard-groups")
-    large = F.col("_n") * most > sum(due)  # so there are fewer than `most`
-    pieces = assign([tuple(r) for r in groups.where(large).select("_group", "_n").collect()], free)
-    joined, left = propagate(groups.where(~large), free, -(-sum(due) // (len(due) * rows_per_task)) or 1)
-    pieces += assign([tuple(r) for r in left.select("_group", "_n").collect()], free)
+    size, runs = F.col("_n"), -(-sum(due) // (len(due) * rows_per_task)) or 1
+    listed = lambda few: [tuple(r) for r in few.select("_group", "_n").collect()]  # fewer groups than shards
+    pieces = assign(listed(groups.where(size > max(due))), free)
+    for part in ((size > LARGE * max(due)) & (size <= max(due)), size <= LARGE * max(due)):
+        if not groups.where(part).isEmpty():
+            found, left = propagate(groups.where(part), free, runs)
+            joined, pieces = joined + found, pieces + assign(listed(left), free)
 
     divided = sorted({group for group, start, _, _ in pieces if start})
     whole = spark.createDataFrame([(p[0], p[3]) for p in pieces if p[0] not in divided], "_group string, _listed int")
@@ -126,8 +130,8 @@ def shard(docs: DataFrame, shards: int, rows_per_task: int = 500_000) -> DataFra
 
     Equal texts are linked. `size` is the text's UTF-8 bytes plus 16; null and empty texts are equal. The
     shards' row counts differ by at most one; `slot` numbers a shard's rows from 0. Rows with the same
-    doc_id and text start in the same shard. Besides one count for each shard, at most `LISTED` groups for each
-    shard come to the driver at a time.
+    doc_id and text start in the same shard. Only counts by shard, and fewer groups than
+    there are shards, come to the driver at a time.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(

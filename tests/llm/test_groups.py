@@ -1,7 +1,7 @@
 import random
 
 from hydrolake.llm.near_duplicates import near_duplicates
-from hydrolake.llm.sharding import shard
+from hydrolake.llm.sharding import propagate, shard
 from hydrolake.llm.url_rules import judge_urls
 
 
@@ -73,6 +73,19 @@ def test_a_frequent_text_fills_whole_shards_and_divides_no_other_group(spark):
     assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in range(8) for i in range(750)]
 
 
+def test_groups_of_a_small_table_move_to_the_shards_that_hold_most_of_them(spark):
+    home = lambda held, shard: (held, held * 10 + shard, shard)
+    rows = [(f"g{i}", 5, [home(3, i % 4), home(2, (i + 1) % 4)]) for i in range(12)] + [("h", 4, [home(4, 0)]), ("wide", 9, [home(9, 1)])]
+    free = [15, 15, 15, 23]
+    joined, left = propagate(spark.createDataFrame(
+        rows, "_group string, _n long, _homes array<struct<_held: long, _tie: long, _home: int>>"), free, 1)
+    found = {r["_group"]: r["_shard"] for part in joined for r in part.collect()}
+    assert [r["_group"] for r in left.collect()] == [name for name, n, _ in rows if name not in found]
+    assert all(n > max(free) for name, n, _ in rows if name not in found)
+    assert sum(found.get(f"g{i}") == i % 4 for i in range(12)) >= 9
+    assert sum(free) == 68 - sum(n for name, n, _ in rows if name in found) and min(free) >= 0
+
+
 def brute_verdict(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
