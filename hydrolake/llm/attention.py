@@ -1,8 +1,8 @@
 """A causal self-attention model of subword ids, trained and applied in numpy.
 
 Each id belongs to a unit: the most frequent ids have their own, and the others share some. One
-layer of attention over the last units predicts the next unit; the id's share of its unit comes
-from corpus counts. A text is scored in overlapping windows, so that each id is scored once,
+layer of attention over the last units predicts the class of the next unit, and then the unit within the
+class. The id's share of its unit, and whether the id ends a word, come from corpus counts. A text is scored in overlapping windows, so that each id is scored once,
 with what the overlap holds as context.
 """
 
@@ -17,23 +17,42 @@ WINDOW = 32
 OVERLAP = 6
 WIDTH = 32
 SHARED_UNITS = 32
-WINDOWS_AT_ONCE = 16
-#: A float whose bits are the integer SLOPE * x + ONE is close to exp(x): exact at the powers of two, linear in between.
-SLOPE, ONE = (1 << 23) / np.log(2), 0x3F800000
+WINDOWS_AT_ONCE = 64
+#: Units of a class; the most frequent units form the first class.
+CLASS_SIZE = 16
+#: Keeps running means that would fade to zero in the range of fast arithmetic.
+TINY = np.float32(1e-30)
 #: The unit before a text starts and after it ends.
 EDGE = 0
 
 
 def units_of(counts: np.ndarray, n_units: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit of each id, and the log probability of the id within it; ids of similar frequency share a unit."""
+    """Unit of each id, and the log probabilities within it of the id inside a word and of the id as the last of a word.
+
+    `counts` has a row for each of the two. Ids of similar frequency share a unit.
+    """
     counts = counts + 0.5
-    order = np.argsort(-counts, kind="stable")
+    both = counts.sum(axis=0)
+    order = np.argsort(-both, kind="stable")
     own = n_units - 1 - SHARED_UNITS
-    unit = np.empty(len(counts), np.int64)
+    unit = np.empty(len(both), np.int64)
     unit[order[:own]] = np.arange(1, own + 1)
-    rest = np.cumsum(counts[order[own:]])
+    rest = np.cumsum(both[order[own:]])
     unit[order[own:]] = own + 1 + np.minimum(rest / rest[-1] * SHARED_UNITS, SHARED_UNITS - 1).astype(np.int64)
-    return unit, np.log(counts / np.bincount(unit, counts, n_units)[unit])
+    return unit, np.log(counts / np.bincount(unit, both, n_units)[unit])
+
+
+def softmax(logits: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """Probabilities along the last axis, 0 where `allowed` is; overwrites `logits`.
+
+    Logits beyond 30 count as 30, so that no sum overflows and no product gets too small for fast arithmetic.
+    """
+    np.clip(logits, -30, 30, out=logits)
+    np.exp(logits, out=logits)
+    if allowed is not None:
+        logits *= allowed
+    logits /= logits @ np.ones((logits.shape[-1], 1), logits.dtype)
+    return logits
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +67,7 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class AttentionModel:
-    """`unit` and `share` by id, and the weights of the layer."""
+    """`unit` and `share` by id, as `units_of` gives them, and the weights of the layer."""
 
     unit: np.ndarray
     share: np.ndarray
@@ -57,56 +76,68 @@ class AttentionModel:
     def forward(self, units: np.ndarray) -> dict[str, np.ndarray]:
         """All steps from units (windows x positions) to the hidden state that predicts the next unit."""
         w = self.weights
-        x = w["units"][units] + w["places"][:units.shape[1]]
-        query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
-        attention = query @ key.transpose(0, 2, 1)
-        attention += np.triu(np.full(attention.shape[1:], -1e9, np.float32), 1)
-        attention -= attention.max(axis=2, keepdims=True)
-        np.exp(attention, out=attention)
-        attention /= attention.sum(axis=2, keepdims=True)
+        x = np.take(w["units"], units, axis=0)
+        x += w["places"][:units.shape[1]]
+        query, key, value = ((x.reshape(-1, WIDTH) @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
+        attention = softmax(query @ key.transpose(0, 2, 1), np.tri(units.shape[1], dtype=x.dtype))
         return {"x": x, "query": query, "key": key, "value": value, "attention": attention, "hidden": x + attention @ value}
 
+    def predict(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[slice]]:
+        """Probabilities of all classes, and of the units in the class of each target.
+
+        The latter are sorted by class: the order of the targets and the part of each class follow.
+        """
+        w, of_class = self.weights, (target // CLASS_SIZE).astype(np.int16)
+        order = np.argsort(of_class, kind="stable")
+        ends = np.cumsum(np.bincount(of_class, minlength=w["classes"].shape[1])).tolist()
+        parts = [slice(a, b) for a, b in zip([0, *ends], ends)]
+        logits, ordered = np.take(w["member_bias"], of_class[order], axis=0), np.take(hidden, order, axis=0)
+        for k, part in enumerate(parts):
+            logits[part] += ordered[part] @ w["members"][k]
+        return softmax(hidden @ w["classes"] + w["class_bias"]), softmax(logits), order, parts
+
     def unit_log_probabilities(self, units: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target unit.
+        """Natural log probability of each target unit."""
+        flat, rows = target.ravel(), np.arange(target.size)
+        classes, members, order, _ = self.predict(self.forward(units)["hidden"].reshape(-1, WIDTH), flat)
+        found = classes[rows, flat // CLASS_SIZE]
+        found[order] *= members[rows, flat[order] % CLASS_SIZE]
+        return np.log(np.maximum(found, 1e-30)).reshape(target.shape)
+
+    def log_probabilities(self, ids: np.ndarray, last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Natural log probability of every id, and after each text's ids that of its end.
 
-        A fast function close to the exponential turns logits into weights. It gives all units of a position
-        their weights, so that the probabilities add up to one.
+        `last` says which ids end a word.
         """
-        out, bias = self.weights["out"] * np.float32(SLOPE), self.weights["bias"] * np.float32(SLOPE) + np.float32(ONE)
-        bits = self.forward(units)["hidden"].reshape(-1, WIDTH) @ out
-        bits += bias
-        weights = np.clip(bits, 1 << 23, 0x7E000000, out=bits).astype(np.int32).view(np.float32)
-        chosen = weights[np.arange(len(weights)), target.ravel()]
-        return np.log(chosen / (weights @ np.ones(weights.shape[1], np.float32))).reshape(target.shape)
-
-    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Natural log probability of every id, and after each text's ids that of its end."""
         texts = len(bounds) - 1
         target = np.insert(self.unit[ids], bounds[1:], EDGE)
         bounds = bounds + np.arange(texts + 1)
         before = np.concatenate([[EDGE], target])[:-1]
         result = np.zeros(len(target), np.float32)
-        first, last, context = windows(bounds)
+        first, end, context = windows(bounds)
         for i in range(0, len(first), WINDOWS_AT_ONCE):
             part = slice(i, i + WINDOWS_AT_ONCE)
             place = first[part, None] + np.arange(WINDOW)
-            inside = place < last[part, None]
+            inside = place < end[part, None]
             place = np.minimum(place, len(target) - 1)
             found = self.unit_log_probabilities(before[place], target[place])
             scored = inside & (np.arange(WINDOW) >= context[part, None])
             result[place[scored]] = found[scored]
-        shares = np.insert(self.share[ids], bounds[1:] - np.arange(1, texts + 1), 0)
+        shares = np.insert(self.share[last.astype(np.int8), ids], bounds[1:] - np.arange(1, texts + 1), 0)
         return result + shares
 
 
 def train_attention(ids: np.ndarray, bounds: np.ndarray, counts: np.ndarray, n_units: int = 256, steps: int = 1500,
                     batch: int = 64, rate: float = 0.01) -> AttentionModel:
-    """A model trained on texts (their ids, and the offsets between texts), with id `counts` of the whole corpus."""
+    """A model trained on texts (their ids, and the offsets between texts), with the corpus's `counts` for `units_of`."""
     random = np.random.default_rng(0)
     shapes = {"units": (n_units, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "out": (WIDTH, n_units)}
+              "value": (WIDTH, WIDTH), "classes": (WIDTH, n_units // CLASS_SIZE),
+              "members": (n_units // CLASS_SIZE, WIDTH, CLASS_SIZE)}
     weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
-    model = AttentionModel(*units_of(counts, n_units), weights | {"bias": np.zeros(n_units, np.float32)})
+    model = AttentionModel(*units_of(counts, n_units), weights | {
+        "class_bias": np.zeros(n_units // CLASS_SIZE, np.float32),
+        "member_bias": np.zeros((n_units // CLASS_SIZE, CLASS_SIZE), np.float32)})
     target = np.insert(model.unit[ids], bounds[1:], EDGE)
     before = np.concatenate([[EDGE], target])[:-1]
     if len(target) < WINDOW:
@@ -129,8 +160,8 @@ class Descent:
         self.steps += 1
         for name, slope in gradients(self.model, units, target).items():
             mean, square = self.moments[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
+            mean += 0.1 * (slope + TINY - mean)
+            square += 0.01 * (slope * slope + TINY - square)
             scale = np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8
             self.model.weights[name] -= rate * mean / (1 - 0.9 ** self.steps) / scale
 
@@ -165,20 +196,29 @@ def train_further(model: AttentionModel, parts: Iterable[tuple[np.ndarray, np.nd
 
 def gradients(model: AttentionModel, units: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean negative log probability of the target units."""
-    w, s = model.weights, model.forward(units)
-    logits = s["hidden"].reshape(-1, WIDTH) @ w["out"] + w["bias"]
-    p = np.exp(logits - logits.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    p[np.arange(len(p)), target.ravel()] -= 1
-    p /= len(p)
-    hidden = (p @ w["out"].T).reshape(s["hidden"].shape)
+    w, s, flat, rows = model.weights, model.forward(units), target.ravel(), np.arange(target.size)
+    state = s["hidden"].reshape(-1, WIDTH)
+    classes, members, order, parts = model.predict(state, flat)
+    classes[rows, flat // CLASS_SIZE] -= 1
+    members[rows, flat[order] % CLASS_SIZE] -= 1
+    classes /= len(flat)
+    members /= len(flat)
+    found = {"classes": state.T @ classes, "class_bias": classes.sum(axis=0),
+             "members": np.stack([state[order[part]].T @ members[part] for part in parts]),
+             "member_bias": np.stack([members[part].sum(axis=0) for part in parts])}
+    hidden = classes @ w["classes"].T
+    for k, part in enumerate(parts):
+        hidden[order[part]] += members[part] @ w["members"][k].T
+    hidden = hidden.reshape(s["hidden"].shape)
     attention = hidden @ s["value"].transpose(0, 2, 1)
     attention = s["attention"] * (attention - (attention * s["attention"]).sum(axis=2, keepdims=True))
     inner = {"query": attention @ s["key"], "key": attention.transpose(0, 2, 1) @ s["query"],
              "value": s["attention"].transpose(0, 2, 1) @ hidden}
     x = hidden + sum(slope @ w[name].T for name, slope in inner.items())
-    flat = s["x"].reshape(-1, WIDTH)
-    found = {name: flat.T @ slope.reshape(-1, WIDTH) for name, slope in inner.items()}
+    before = s["x"].reshape(-1, WIDTH)
+    found |= {name: before.T @ slope.reshape(-1, WIDTH) for name, slope in inner.items()}
+    order = np.argsort(units.ravel().astype(np.int16), kind="stable")
+    used, first = np.unique(units.ravel()[order], return_index=True)
     found["units"] = np.zeros_like(w["units"])
-    np.add.at(found["units"], units.ravel(), x.reshape(-1, WIDTH))
-    return found | {"places": x.sum(axis=0), "out": s["hidden"].reshape(-1, WIDTH).T @ p, "bias": p.sum(axis=0)}
+    found["units"][used] = np.add.reduceat(np.take(x.reshape(-1, WIDTH), order, axis=0), first, axis=0)
+    return found | {"places": x.sum(axis=0)}

@@ -89,7 +89,7 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability by a language model of the documents that aren't held out."""
     docs, test = table(spark, root, "documents"), held_out(remainder=1)
-    scored = score_texts(docs, docs.where(~test), tokenizer_json("word_bpe_49k.json"))
+    scored = score_texts(docs, docs.where(~test), tokenizer_json("byte_bpe_50k.json"))
     return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

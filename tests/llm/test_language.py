@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hydrolake.llm.attention import AttentionModel, gradients, train_attention, train_further
 from hydrolake.llm.decontamination import find_items, nearest_end, without_items
-from hydrolake.llm.language_model import SpelledTexts, count_subwords, score_texts, train_on_all
+from hydrolake.llm.language_model import LanguageModel, SpelledTexts, count_subwords, count_words, fit, score_texts, train_on_all
 from hydrolake.llm.subwords import load_tokenizer, tokenizer_json
 
 
@@ -64,13 +65,12 @@ def test_short_and_unspaced_items_are_found(spark, prose):
 def test_attention_gradients_and_probabilities():
     draw = np.random.default_rng(0)
     ids = draw.integers(0, 60, 3000)
-    model = train_attention(ids, np.array([0, 1500, 3000]), np.bincount(ids, minlength=80).astype(float), 64, steps=3)
+    model = train_attention(ids, np.array([0, 1500, 3000]), np.stack([np.bincount(ids, minlength=80), np.zeros(80)]), 64, steps=3)
     model = AttentionModel(model.unit, model.share, {k: w.astype(np.float64) for k, w in model.weights.items()})
     units, target = draw.integers(0, 64, (2, 3, 9))
 
     def loss():
-        logits = model.forward(units)["hidden"].reshape(27, -1) @ model.weights["out"] + model.weights["bias"]
-        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(27), target.ravel()]).mean()
+        return -model.unit_log_probabilities(units, target).mean()
 
     for name, slope in gradients(model, units, target).items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
@@ -85,12 +85,13 @@ def test_attention_gradients_and_probabilities():
 
 def test_further_training_covers_every_text():
     ids = np.tile(np.arange(20), 400)
-    start = train_attention(ids[:0], np.zeros(1, int), np.bincount(ids, minlength=80).astype(float), 64)
+    start = train_attention(ids[:0], np.zeros(1, int), np.stack([np.bincount(ids, minlength=80), np.zeros(80)]), 64)
     parts = [(ids[:4010], np.array([0, 10, 4010])), (ids[:3990], np.array([0, 3990])), (ids[:0], np.zeros(2, int))]
     model, n = train_further(start, parts * 10, rate=0.01)
     bounds = np.array([0, len(ids)])
     assert n == 10 * (8000 + 4)
-    assert model.log_probabilities(ids, bounds).mean() > start.log_probabilities(ids, bounds).mean() + 1
+    inner = np.zeros(len(ids), bool)
+    assert model.log_probabilities(ids, inner, bounds).mean() > start.log_probabilities(ids, inner, bounds).mean() + 1
 
 
 def test_attention_and_subword_counts_use_the_whole_corpus(spark, prose):
@@ -100,13 +101,16 @@ def test_attention_and_subword_counts_use_the_whole_corpus(spark, prose):
     counts = count_subwords(spark.createDataFrame(words, "word string, n long").selectExpr("cast(word as binary) word", "n"), text)
     wanted = Counter()
     for word, n in words[:2]:
-        for i in encoder.encode(word, add_special_tokens=False).ids:
-            wanted[i] += n
-    assert {i: counts[i] for i in np.flatnonzero(counts)} == wanted
+        *inner, last = encoder.encode(word, add_special_tokens=False).ids
+        wanted.update({(1, last): n})
+        for i in inner:
+            wanted[0, i] += n
+    assert {(a, b): counts[a, b] for a, b in zip(*np.nonzero(counts))} == wanted
     start = train_attention(np.zeros(0, int), np.zeros(1, int), counts)
     docs = spark.createDataFrame([(i, prose(i, 100)) for i in range(40)], "doc_id long, text string").repartition(4)
+    start = LanguageModel(start, pa.array([b"ka"]), np.array([5]), 5, 1, 0)
     trained = train_on_all(start, docs, text)
-    assert all(np.abs(trained.weights[name] - w).max() > 0 for name, w in start.weights.items())
+    assert all(np.abs(trained.attention.weights[name] - w).max() > 0 for name, w in start.attention.weights.items())
     assert train_on_all(start, docs.limit(0), text) is start
 
 
@@ -132,6 +136,19 @@ def test_text_scores(spark, prose, odd_docs):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_probabilities_of_all_next_words_add_up_to_at_most_one(spark, prose):
+    training = spark.createDataFrame([(i, prose(i, 200)) for i in range(30)], "doc_id long, text string")
+    seen = sorted({w for i in range(30) for w in prose(i, 200).split()})
+    unseen = ["".join(x) for n in (1, 2) for x in itertools.product("abcdefghijklmnopqrstuvwxyz.,!", repeat=n)]
+    tokenizer, begun = tokenizer_json("byte_bpe_50k.json"), prose(99, 6)
+    model = fit(training, count_words(training), tokenizer, sample_rows=20)
+    texts = SpelledTexts.of(load_tokenizer(tokenizer), pa.array([f"{begun} {word}" for word in {*seen, *unseen}]))
+    spelled, _ = texts.spelled(model.attention)
+    next_word = texts.bounds[1:] - 1
+    n = np.maximum(model.count_of(texts.words), 0)[texts.index]
+    assert len(next_word) > 800 and 0.5 < np.exp(model.mix(n, spelled))[next_word].sum() <= 1
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
