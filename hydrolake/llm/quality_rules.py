@@ -24,11 +24,11 @@ CONSISTENCY = 1.4
 
 #: Transformed statistics, and for each the standard deviation that any group has at least.
 VECTOR = {
-    "symbols": ("log1p(10 * n_symbols / greatest(n_words, 1))", 0.2),
-    "marks": ("log1p(10 * n_marks / greatest(n_words, 1))", 0.2),
-    "capitals": ("ln(0.02 + n_upper / greatest(word_chars, 1))", 0.2),
-    "word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.06),
-    "repeats": ("log1p(10 * n_repeat_words / greatest(n_words, 1))", 0.3),
+    "_symbols": ("log1p(10 * n_symbols / greatest(n_words, 1))", 0.2),
+    "_marks": ("log1p(10 * n_marks / greatest(n_words, 1))", 0.2),
+    "_capitals": ("ln(0.02 + n_upper / greatest(word_chars, 1))", 0.2),
+    "_word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.06),
+    "_repeats": ("log1p(10 * n_repeat_words / greatest(n_words, 1))", 0.3),
 }
 NAMES = list(VECTOR)
 PAIRS = list(combinations_with_replacement(range(len(NAMES)), 2))

@@ -97,3 +97,10 @@ def test_toxicity_depends_on_the_word_before(prose):
     texts = [f"{prose(i, 20)} {said(i)} {prose(i + 1000, 20)}" for i in range(400)]
     model = fit_toxicity(pa.array(texts[:300]), np.arange(300) % 2)
     assert ((model.predict(pa.array(texts[300:])) > 0.5) == np.arange(300, 400) % 2).mean() > 0.9
+
+
+def test_quality_rules_keep_columns_named_like_their_measures(odd_docs):
+    own = ["symbols", "marks", "capitals", "word_length", "repeats"]
+    rows = judge(odd_docs.selectExpr("*", *(f"doc_id + {i} as {name}" for i, name in enumerate(own)))).collect()
+    assert len(rows) == odd_docs.count()
+    assert all(r[name] == (None if r.doc_id is None else r.doc_id + i) for r in rows for i, name in enumerate(own))
