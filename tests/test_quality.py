@@ -94,3 +94,14 @@ def test_counts_are_conserved(spark, data_dir):
     assert obs_raw == Q.passing(silver.observations_tagged(spark, root)).count() + \
         silver.observations_rejected(spark, root).count()
     assert silver.samples_rejected(spark, root).where(F.size("reject_reasons") == 0).count() == 0
+
+
+def test_observations_are_sorted_only_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    columns = ", ".join(f"{c} string" for c in OBSERVATION_COLUMNS)
+    tagged = Q.tagged_observations(spark.createDataFrame([(f"http:{i}", *["1"] * (len(OBSERVATION_COLUMNS) - 1)) for i in range(60)], columns))
+    Q.valid_observations(tagged).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", 3)
+    assert Q.spread(tagged, ["id"], 60).rdd.getNumPartitions() == 20
+    assert Q.valid_observations(tagged).count() == 60
