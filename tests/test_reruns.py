@@ -40,6 +40,16 @@ def test_interrupted_merge_loses_no_row(spark, scratch):
     assert merge(spark, [("5", 50), ("new", 1)], path, "b") == sorted([r for r in rows if r[0] != "5"] + [("5", 50), ("new", 1)])
 
 
+def test_large_buckets_are_shared_by_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("hydrolake.sources.upsert.ROWS_PER_TASK", 5)
+    rows = spark.range(200).select(F.concat(F.lit("k"), F.col("id") % 100).alias("id"), F.col("id").cast("int").alias("v"))
+    for name in ("a", "b"):
+        upsert(rows, f"{scratch}/table", ["id"], [F.desc("v")], f"{scratch}/{name}", 4, 200)
+        stored = spark.read.parquet(f"{scratch}/table")
+        assert {tuple(r) for r in stored.select(*COLUMNS).collect()} == {(f"k{i}", i + 100) for i in range(100)}
+        assert stored.count() == 100 and len(stored.where(f"{BUCKET} = 1").inputFiles()) > 1
+
+
 def test_long_chains_form_one_component(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1001), (2000, 2000), (None, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
