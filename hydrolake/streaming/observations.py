@@ -49,7 +49,7 @@ def validate_stream(stream: DataFrame, silver_path: str, quarantine_path: str, w
         (Q.failing(batch).write.mode("overwrite")
             .parquet(f"{quarantine_path}/batch_id={batch_id}"))
         upsert(Q.passing(batch), silver_path, ["id"], Q.observation_order(),
-               f"{work}/staging/{batch_id}", buckets)
+               f"{work}/staging/{batch_id}", buckets, batch.count())
         batch.unpersist()
 
     _run(tagged, handle, checkpoint)
