@@ -88,19 +88,20 @@ def station_daily_stream_counts(spark: SparkSession, root: str, out: str | None
     return read_current(spark, f"{out}/table", ["station_id", "day", "rows", "numeric"])
 
 
-def station_latest_stream(spark: SparkSession, root: str, out: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Latest valid reading per station and determinand, kept current from the feed.
+def latest_readings(observations: DataFrame) -> DataFrame:
+    """The latest reading per station and determinand of passing observations, a table or a stream.
+
+    Keeps, per key, the minimum of (-time, id, ...), i.e. the latest reading with
+    ties to the smallest id (and, for copies of one id, the row the Silver table
+    keeps), so an older row arriving late can never replace a newer one.
 
-    The streaming aggregate keeps, per key, the minimum of (-time, id, ...), i.e.
-    the latest reading with ties to the smallest id (and, for copies of one id,
-    the row the Silver table keeps), so an older row arriving late can never
-    replace a newer one.
+    A minimum over text is found by sorting, so rows are dealt by key first: else
+    each scan task would sort all rows of its input split.
     """
-    out = out or run_dir(spark, "stream-latest")
-    s = Q.passing(Q.tagged_observations(stream_table(spark, root, "water_observations", max_files)))
     t = strict_moment("phenomenon_time")
-    rows = s.where(t.isNotNull() & F.col("result_clean").isNotNull())
+    rows = (observations.where(t.isNotNull() & F.col("result_clean").isNotNull())
+                        .withColumn("station_id", F.col("sampling_point_notation"))
+                        .repartition("station_id", "determinand_notation"))
     # Seconds since 1970 read off the wall-clock fields, independent of any time zone.
     seconds = (F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600
                + F.minute(t) * 60 + F.second(t))
@@ -109,9 +110,15 @@ def station_latest_stream(spark: SparkSession, root: str, out: str | None = None
     tie_break = [x for c in OBSERVATION_COLUMNS[1:] for x in (F.col(c).isNull(), F.col(c))]
     best = F.min(F.struct((-seconds).alias("neg"), F.col("id").alias("id"), *tie_break,
                           t.alias("observed_at"), F.col("result_clean").alias("result_clean")))
-    latest = (rows.groupBy(F.col("sampling_point_notation").alias("station_id"), "determinand_notation")
-                  .agg(best.alias("b"))
-                  .select("station_id", "determinand_notation", "b.observed_at", "b.result_clean", "b.id"))
+    return (rows.groupBy("station_id", "determinand_notation").agg(best.alias("b"))
+                .select("station_id", "determinand_notation", "b.observed_at", "b.result_clean", "b.id"))
+
+
+def station_latest_stream(spark: SparkSession, root: str, out: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Latest valid reading per station and determinand, kept current from the feed."""
+    out = out or run_dir(spark, "stream-latest")
+    latest = latest_readings(Q.passing(Q.tagged_observations(stream_table(spark, root, "water_observations", max_files))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, f"{out}/table", ["station_id", "determinand_notation"], _incoming_first(),

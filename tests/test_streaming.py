@@ -100,3 +100,18 @@ def test_landing_stream_copies_files(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, "station/a.csv", 1, "new"), (1, "station/b.csv", 2, "new"), (2, "station/b.csv", 3, "changed")]
     assert open(os.path.join(bronze, "station", "b.csv")).read() == "bbb"
+
+
+def test_latest_readings_are_not_sorted_within_input_splits(spark):
+    columns = ", ".join(f"{c} string" for c in [*OBSERVATION_COLUMNS, "result_clean_text"])
+    row = dict.fromkeys(OBSERVATION_COLUMNS, "x") | {"determinand_notation": "0061", "result_clean_text": "7"}
+    times = {"a": "2020-01-01 10:00:00", "c": "2021-01-01 10:00:00", "b": "2021-01-01 10:00:00"}
+    rows = [row | {"id": i, "phenomenon_time": t, "sampling_point_notation": s} for i, t in times.items() for s in ("S1", None)]
+    readings = spark.createDataFrame([tuple(r.values()) for r in rows], columns).withColumn(
+        "result_clean", F.col("result_clean_text").cast("float"))
+    found = OS.latest_readings(readings)
+    assert {(r.station_id, r.id) for r in found.collect()} == {("S1", "b"), (None, "b")}
+    # The last exchange of the plan is the one next to the rows.
+    plan = OS.latest_readings(readings)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.rsplit("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
