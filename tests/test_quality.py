@@ -104,4 +104,6 @@ def test_observations_are_sorted_only_in_tasks_of_bounded_size(spark, monkeypatc
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
     monkeypatch.setattr(Q, "ROWS_PER_TASK", 3)
     assert Q.spread(tagged, ["id"], 60).rdd.getNumPartitions() == 20
+    # Also with fewer tasks than the session has shuffle partitions, which would be merged by their packed size.
+    assert Q.spread(tagged, ["id"], 20).rdd.getNumPartitions() == 7
     assert Q.valid_observations(tagged).count() == 60
