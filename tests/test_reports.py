@@ -161,6 +161,13 @@ def test_domain_audit_bronze(spark, root):
     assert got[("silver", "obs_temperature_out")] == 0
 
 
+def test_domain_audit_finds_valid_observations_once(spark, root, monkeypatch):
+    calls, valid = [], silver.observations_valid
+    monkeypatch.setattr(silver, "observations_valid", lambda *args: calls.append(args) or valid(*args))
+    assert reports.domain_audit(spark, root).count() == 9
+    assert len(calls) == 1
+
+
 def test_station_month_profile(spark, root):
     from hydrolake.plans import analytics
     got = {(r.station_id, r.month, r.determinand_notation): r for r in analytics.station_month_profile(spark, root).collect()}
