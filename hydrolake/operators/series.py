@@ -77,9 +77,10 @@ def nearest_in_time(days: DataFrame, readings: DataFrame, keys: list[str], most_
     both = days.select(*keys, "day").distinct().withColumn("asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
     both = both.withColumn("number", F.unix_date("day")).withColumn(
         "found", F.when(F.col("reading").isNotNull(), F.struct("number", "reading")))
-    order = Window.partitionBy(*keys).orderBy("number")
-    before = F.last("found", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, 0))
-    after = F.first("found", ignorenulls=True).over(order.rangeBetween(0, Window.unboundedFollowing))
+    # Within a day, the asked row comes first, so its own day's reading is the next one. A window up to the last row would be
+    # read again for each row; `lead` isn't.
+    order = Window.partitionBy(*keys).orderBy("number", F.isnotnull("found"))
+    before, after = F.last("found", ignorenulls=True).over(order), F.expr("lead(found) ignore nulls").over(order)
     both = both.withColumns({"before": before, "after": after}).where("asked")
 
     def option(side: str) -> Column:

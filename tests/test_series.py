@@ -83,3 +83,10 @@ def test_nearest_reading_in_time(spark):
     table = spark.createDataFrame(readings, "k string, day date, n int").select("k", "day", F.struct("day", "n").alias("reading"))
     found = nearest_in_time(spark.createDataFrame(sorted(asked), "k string, day date"), table, ["k"], 6).collect()
     assert {(r.k, r.day): (*r.reading, r.days_apart) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_nearest_readings_are_found_without_reading_on_for_each_row(spark, capsys):
+    days = spark.createDataFrame([("a", dt.date(2020, 1, 1))], "k string, day date")
+    nearest_in_time(days, days.withColumn("reading", F.struct("day")), ["k"], 6).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("+- Window") == 1 and "unboundedfollowing" not in plan
