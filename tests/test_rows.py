@@ -36,3 +36,15 @@ def test_projection_order_limit_and_keyed_sample(spark):
     a = {r.id for r in O.sample_rows(ids, 0.1, key="id").collect()}
     b = {r.id for r in O.sample_rows(ids.repartition(7), 0.1, key="id").collect()}
     assert a == b and 100 < len(a) < 300
+
+
+def test_rows_that_may_be_known_are_found_without_a_shuffle(spark, capsys):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.concat(F.lit("id "), "id")).alias("id"), F.lit(1).alias("n"))
+    known = spark.createDataFrame([("id 5",), ("id 19999",), ("id 5",), ("elsewhere",)], "id string")
+    found, others = (O.maybe_among(rows, known, "id", negate) for negate in (False, True))
+    ids = {r.id for r in found.collect()}
+    assert {"id 5", "id 19999"} <= ids and len(ids) < 10
+    rest = [r.id for r in others.collect()]
+    assert len(rest) + len(ids) == 20_000 and None in rest and not ids & set(rest)
+    others.explain()
+    assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "hashpartitioning(id" not in plan
